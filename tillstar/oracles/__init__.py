@@ -1,0 +1,15 @@
+"""DuckDB statements of what some queries return, one ``.sql`` file each.
+
+Each file is named for the query it states and reads the raw extracts as
+views of the same names; the tests compare the Spark result with it.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent
+
+
+def oracle_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
