@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import strip
 
 _H = "[0-9a-fA-F]"
-_GROUPED = f"{_H}{{8}}-{_H}{{4}}-{_H}{{4}}-{_H}{{4}}-{_H}{{12}}"
 _PLAIN = f"{_H}{{32}}"
 
 
@@ -30,22 +29,32 @@ def uuid_ok(c: Column, loose_hyphens: bool = False) -> Column:
     ``loose_hyphens=True`` also tolerates hyphens in any position.
     """
     inner = _unwrapped(strip(c))
+    digits = F.replace(inner, F.lit("-"), F.lit(""))
+    hex_ok = digits.rlike(f"^{_PLAIN}$")
     if loose_hyphens:
-        ok = F.replace(inner, F.lit("-"), F.lit("")).rlike(f"^{_PLAIN}$")
+        ok = hex_ok
     else:
-        ok = inner.rlike(f"^(?:{_PLAIN}|{_GROUPED})$")
+        grouped = (F.length(inner) == 36) & (
+            F.concat(
+                F.substr(inner, F.lit(9), F.lit(1)),
+                F.substr(inner, F.lit(14), F.lit(1)),
+                F.substr(inner, F.lit(19), F.lit(1)),
+                F.substr(inner, F.lit(24), F.lit(1)),
+            )
+            == "----"
+        )
+        ok = hex_ok & ((F.length(inner) == 32) | grouped)
     return F.coalesce(ok, F.lit(False))
 
 
 def normalize_uuid(c: Column, loose_hyphens: bool = False) -> Column:
     """Lower-case 8-4-4-4-12 form of an accepted UUID; null otherwise."""
     h = F.lower(F.replace(_unwrapped(strip(c)), F.lit("-"), F.lit("")))
-    grouped = F.concat_ws(
-        "-",
-        F.substring(h, 1, 8),
-        F.substring(h, 9, 4),
-        F.substring(h, 13, 4),
-        F.substring(h, 17, 4),
-        F.substring(h, 21, 12),
+    grouped = F.concat(
+        F.substr(h, F.lit(1), F.lit(8)), F.lit("-"),
+        F.substr(h, F.lit(9), F.lit(4)), F.lit("-"),
+        F.substr(h, F.lit(13), F.lit(4)), F.lit("-"),
+        F.substr(h, F.lit(17), F.lit(4)), F.lit("-"),
+        F.substr(h, F.lit(21), F.lit(12)),
     )
     return F.when(uuid_ok(c, loose_hyphens), grouped)

@@ -29,6 +29,11 @@ SIDE = "_side"
 
 _NUMERIC_RAW = ("long", "int", "bigint", "integer", "double")
 
+# Annotation columns per (contract, input schema). Column expressions are
+# unresolved trees that any frame with that schema can reuse, so a contract's
+# rules are built once per session instead of once per query.
+_ANNOTATIONS: dict[tuple, list[Column]] = {}
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -110,21 +115,33 @@ class Contract:
 
     def annotate(self, df: DataFrame) -> DataFrame:
         """Input columns plus cleaned values, per-field flags and the row verdict."""
-        row = self.raw_row(df)
-        outcomes = {f.name: f.rule(row) for f in self.fields}
-        values = [outcomes[f.name].value.cast(f.dtype).alias(VALUE + f.name) for f in self.fields]
-        oks = [F.coalesce(outcomes[f.name].ok, F.lit(False)) for f in self.fields]
-        flags = [ok.alias(OK + f.name) for ok, f in zip(oks, self.fields)]
-        verdict = reduce(lambda a, b: a & b, oks).alias(VALID)
-        return df.select(*[F.col(_quote(c)) for c in df.columns], *values, *flags, verdict)
+        key = (id(self), tuple((f.name, f.dataType.simpleString()) for f in df.schema.fields))
+        columns = _ANNOTATIONS.get(key)
+        if columns is None:
+            row = self.raw_row(df)
+            outcomes = {f.name: f.rule(row) for f in self.fields}
+            values = [outcomes[f.name].value.cast(f.dtype).alias(VALUE + f.name) for f in self.fields]
+            oks = [F.coalesce(outcomes[f.name].ok, F.lit(False)) for f in self.fields]
+            flags = [ok.alias(OK + f.name) for ok, f in zip(oks, self.fields)]
+            verdict = reduce(lambda a, b: a & b, oks).alias(VALID)
+            columns = [*[F.col(_quote(c)) for c in df.columns], *values, *flags, verdict]
+            _ANNOTATIONS[key] = columns
+        return df.select(*columns)
 
     # -- projections of an annotated frame ------------------------------------
 
     def valid_rows(self, annotated: DataFrame) -> DataFrame:
-        """Cleaned, typed rows that pass every field."""
-        return annotated.where(F.col(VALID)).select(
-            [F.col(VALUE + f.name).alias(f.name) for f in self.fields]
-        )
+        """Cleaned, typed rows that pass every field.
+
+        The rows come out of ``inline`` over a one-element array that is
+        null for rejected rows, not out of a filter: a filter on the verdict
+        would be pushed below the annotating projection and re-evaluate
+        every rule, while the generator reads the verdict and the values
+        from a single projection in which shared rule parts are computed
+        once.
+        """
+        values = F.struct(*[F.col(VALUE + f.name).alias(f.name) for f in self.fields])
+        return annotated.select(F.inline(F.when(F.col(VALID), F.array(values))))
 
     def rejected_rows(self, annotated: DataFrame, raw_columns: list[str]) -> DataFrame:
         """The original raw rows that fail at least one field, unchanged."""

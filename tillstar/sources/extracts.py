@@ -51,9 +51,26 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer tasks than the cluster has cores.
+
+    Row-by-row cleaning is CPU-bound; a small or unsplittable file (one
+    Parquet row group, one multi-line CSV) is scanned by a single task and
+    would leave the other cores idle. Such input is redistributed
+    round-robin. An input that already has at least as many partitions as
+    the default parallelism -- every large input -- is returned unchanged,
+    so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read extract ``name`` from ``folder/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df)
 
 
 class Extracts:
