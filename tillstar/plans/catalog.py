@@ -543,3 +543,24 @@ def reject_summary(spark, source):
         )
         parts.append(stacked.where(F.col("rejected_rows") > 0))
     return reduce(DataFrame.unionByName, parts)
+
+
+# -- streams ------------------------------------------------------------------------
+
+
+def _stream_job(spark, source, job, contract, table):
+    from tillstar.streaming.validate import file_stream, run_validation
+
+    root = warehouse_root(spark, source, job)
+    stream = file_stream(spark, source, RAW_SCHEMAS[table], pattern=f"{table}*.parquet")
+    return run_validation(spark, stream, contract, f"{root}/sink", f"{root}/checkpoint")
+
+
+def stream_clean_orders(spark, source):
+    """Orders validated as a file stream; returns the valid sink after all input."""
+    return _stream_job(spark, source, "stream_clean_orders", C.ORDERS, "orders_table")
+
+
+def stream_clean_date_times(spark, source):
+    """Sale-time entries validated as a file stream; returns the valid sink."""
+    return _stream_job(spark, source, "stream_clean_date_times", C.DATE_TIMES, "date_details")
