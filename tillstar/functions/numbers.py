@@ -106,7 +106,7 @@ def weight_class(grams: Column, limits_in: str = "g") -> Column:
     for name, upper in WEIGHT_CLASSES:
         cond = grams < F.lit(upper * scale)
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    return F.when(~F.isnan(grams), label.otherwise(F.lit("Truck_Required")))
+    return F.when(grams.isNotNull() & ~F.isnan(grams), label.otherwise(F.lit("Truck_Required")))
 
 
 def quantity_ok(q: Column) -> Column:
