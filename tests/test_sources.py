@@ -142,3 +142,17 @@ def test_quarantine_replaces_earlier_rejects(spark, scratch):
     assert spark.read.option("header", True).csv(f"{scratch}/q").count() == 1
     sinks.write_quarantine(rejected.limit(0), f"{scratch}/q")
     assert spark.read.schema("index long, v string, keys string").option("header", True).csv(f"{scratch}/q").count() == 0
+
+
+def test_quarantine_sink_returns_the_raw_rejects_exactly(spark, data_root):
+    from collections import Counter
+
+    from tillstar.operators import contracts as C
+    from tillstar.plans import catalog
+
+    folder = f"{data_root}/odd"
+    back = catalog.quarantine_sink(spark, folder).collect()
+    users = catalog._x(spark, folder).users()
+    rejected = C.USERS.rejected_rows(C.USERS.annotate(users), users.columns).collect()
+    assert Counter(map(tuple, back)) == Counter(map(tuple, rejected))
+    assert any(v == "" for row in back for v in row)

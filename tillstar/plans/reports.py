@@ -170,7 +170,8 @@ def sale_gap_by_year(orders: DataFrame, dates: DataFrame, k: int = 5, style: str
 
     Consecutive gaps telescope, so their mean is (latest - earliest) /
     (sales - 1): three partial aggregates per year instead of a sort of
-    every sale of a year inside one task. Times are zone-free; sales with
+    every sale of a year inside one task, which would put a whole year
+    (a twentieth of all sales) in one task. Times are zone-free; sales with
     an impossible clock time or day are skipped, and years with one sale
     drop out. The text shows total whole hours and truncated milliseconds.
     """
@@ -184,10 +185,15 @@ def sale_gap_by_year(orders: DataFrame, dates: DataFrame, k: int = 5, style: str
         clock_seconds(F.col("timestamp")).alias("second_of_day"),
     ).where(F.col("epoch_day").isNotNull() & F.col("second_of_day").isNotNull())
     sale_us = (F.col("epoch_day") * 86400 + F.col("second_of_day")) * 1_000_000
-    sales = orders.where(F.col("date_uuid").isNotNull()).select("date_uuid").join(d, "date_uuid")
+    # One row per sale time with its number of fact rows: the join then
+    # moves each sale time once, however many order lines share it.
+    lines = orders.where(F.col("date_uuid").isNotNull()).groupBy("date_uuid").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    sales = lines.join(d, "date_uuid")
     per_year = (
         sales.groupBy("year")
-        .agg(F.min(sale_us).alias("first_us"), F.max(sale_us).alias("last_us"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(sale_us).alias("first_us"), F.max(sale_us).alias("last_us"), F.sum("lines").alias("n"))
         .where(F.col("n") > 1)
     )
     span = F.col("last_us") - F.col("first_us")

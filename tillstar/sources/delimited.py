@@ -14,6 +14,11 @@ from pyspark.sql import types as T
 
 from tillstar.functions.text import MISSING_TOKENS, missing_to_null
 
+# The reader's null marker: a character that never occurs in text cells, so
+# only an empty unquoted cell reads as null and a quoted "" stays an empty
+# string, as the writer wrote them.
+NO_TOKEN = "\u0000"
+
 
 def read_csv(
     spark: SparkSession,
@@ -38,6 +43,7 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        .option("nullValue", NO_TOKEN)
         .schema(raw_schema)
         .csv(path)
     )
@@ -56,8 +62,9 @@ def read_csv(
 def write_csv(df: DataFrame, path: str, header_names: list[str] | None = None) -> None:
     """Write ``df`` as quoted CSV with a header, replacing ``path``.
 
-    Every cell is quoted, so delimiters, quotes and line breaks survive a
-    round trip through :func:`read_csv`; white space is kept as is.
+    Cells with delimiters, quotes or line breaks are quoted and survive a
+    round trip through :func:`read_csv`; white space is kept as is. A null
+    is written as nothing and an empty string as ``""``, so the two stay apart.
     """
     out = df
     if header_names is not None:
@@ -65,7 +72,6 @@ def write_csv(df: DataFrame, path: str, header_names: list[str] | None = None) -
     (
         out.write.mode("overwrite")
         .option("header", True)
-        .option("quoteAll", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

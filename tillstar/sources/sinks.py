@@ -66,7 +66,6 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     (
         flat.write.mode("overwrite")
         .option("header", True)
-        .option("quoteAll", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
