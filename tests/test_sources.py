@@ -156,3 +156,20 @@ def test_quarantine_sink_returns_the_raw_rejects_exactly(spark, data_root):
     rejected = C.USERS.rejected_rows(C.USERS.annotate(users), users.columns).collect()
     assert Counter(map(tuple, back)) == Counter(map(tuple, rejected))
     assert any(v == "" for row in back for v in row)
+
+
+def test_store_fetch_failures_against_brute_force(spark, data_root):
+    import pandas as pd
+
+    from tillstar.plans import catalog
+
+    for scale in ("sf0.01", "sf0.1", "odd"):
+        folder = f"{data_root}/{scale}"
+        log = pd.read_parquet(f"{folder}/store_responses.parquet")
+        expected = set()
+        for store, rows in log.groupby("store_number"):
+            tried = rows[(rows.attempt >= 1) & (rows.attempt <= 3)]
+            if not (tried.status == 200).any():
+                expected.add((int(store), 3))
+        got = {(r.store_number, r.attempts) for r in catalog.store_fetch_failures(spark, folder).collect()}
+        assert got == expected

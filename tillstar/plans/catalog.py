@@ -355,6 +355,12 @@ def rest_fanout_scan(spark, source):
     return rec.select("store_number", "attempts", "ok", *keep)
 
 
+def store_fetch_failures(spark, source):
+    """Store ids whose requests all failed within three attempts."""
+    fetched = replay_responses(_x(spark, source).store_responses())
+    return fetched.where(~F.col("ok")).select("store_number", "attempts")
+
+
 def json_table_scan(spark, source):
     entries = _x(spark, source).date_entries()
     return entries.select([F.col(c).cast("string").alias(c) for c in entries.columns])
