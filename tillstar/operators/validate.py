@@ -33,6 +33,7 @@ _NUMERIC_RAW = ("long", "int", "bigint", "integer", "double")
 # unresolved trees that any frame with that schema can reuse, so a contract's
 # rules are built once per session instead of once per query.
 _ANNOTATIONS: dict[tuple, list[Column]] = {}
+_VALID_ROWS: dict[int, Column] = {}
 
 
 @dataclass(frozen=True)
@@ -140,8 +141,11 @@ class Contract:
         from a single projection in which shared rule parts are computed
         once.
         """
-        values = F.struct(*[F.col(VALUE + f.name).alias(f.name) for f in self.fields])
-        return annotated.select(F.inline(F.when(F.col(VALID), F.array(values))))
+        column = _VALID_ROWS.get(id(self))
+        if column is None:
+            values = F.struct(*[F.col(VALUE + f.name).alias(f.name) for f in self.fields])
+            column = _VALID_ROWS[id(self)] = F.inline(F.when(F.col(VALID), F.array(values)))
+        return annotated.select(column)
 
     def rejected_rows(self, annotated: DataFrame, raw_columns: list[str]) -> DataFrame:
         """The original raw rows that fail at least one field, unchanged."""

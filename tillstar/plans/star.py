@@ -27,14 +27,18 @@ def store_records(responses: DataFrame) -> DataFrame:
     return parse_store_records(latest_successful(responses))
 
 
+_CELLS: dict[tuple, list] = {}
+
+
 def product_cells(products: DataFrame) -> DataFrame:
     """Product rows as the CSV source yields them: missing-value tokens are null."""
-    return products.select(
-        [
+    key = tuple(products.dtypes)
+    if key not in _CELLS:
+        _CELLS[key] = [
             (missing_to_null(F.col(f"`{c}`"), MISSING_TOKENS) if t == "string" else F.col(f"`{c}`")).alias(c)
             for c, t in products.dtypes
         ]
-    )
+    return products.select(_CELLS[key])
 
 
 def clean_users(users: DataFrame) -> DataFrame:
