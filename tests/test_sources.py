@@ -13,7 +13,7 @@ from tillstar.sources.database import read_table
 from tillstar.sources.delimited import read_csv, write_csv
 from tillstar.sources.extracts import RAW_SCHEMAS
 from tillstar.sources.json_document import (
-    DownloadError, fetch_document, read_column_document, read_records, to_column_document,
+    DownloadError, fetch_document, read_column_document, read_records,
 )
 from tillstar.sources.pages import align_pages, decode_documents, union_page_tables
 from tillstar.sources.rest import count_records, fetch_records, parse_store_records, replay_responses
@@ -43,8 +43,6 @@ def test_column_document_and_records(spark, scratch):
     rows = {r.label: r for r in read_column_document(spark, path, ["timestamp", "month", "day"]).collect()}
     assert rows["1"].month == "2" and rows["1"].day is None and rows["0"].day == "3"
     df = spark.createDataFrame([("a", "x", "1"), ("b", None, "2")], "label string, t string, m string")
-    text = to_column_document(df).first()["value"]
-    assert json.loads(text) == {"t": {"a": "x", "b": None}, "m": {"a": "1", "b": "2"}}
     recs = f"{scratch}/recs"
     df.write.json(recs)
     assert read_records(spark, recs, df.schema).count() == 2

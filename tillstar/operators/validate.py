@@ -129,6 +129,20 @@ class Contract:
             _ANNOTATIONS[key] = columns
         return df.select(*columns)
 
+    def fingerprint(self, df: DataFrame) -> str:
+        """Short hash of the rules as applied to ``df``'s schema.
+
+        Long-lived outputs (stream checkpoints and sinks) are kept per
+        fingerprint, so changed rules start a new stream instead of resuming
+        one whose sink holds rows judged by the old rules.
+        """
+        import hashlib
+
+        self.annotate(df)
+        key = (id(self), tuple((f.name, f.dataType.simpleString()) for f in df.schema.fields))
+        text = "|".join(str(c) for c in _ANNOTATIONS[key])
+        return hashlib.sha1(text.encode()).hexdigest()[:12]
+
     # -- projections of an annotated frame ------------------------------------
 
     def valid_rows(self, annotated: DataFrame) -> DataFrame:

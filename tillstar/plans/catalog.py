@@ -557,8 +557,8 @@ def reject_summary(spark, source):
 def _stream_job(spark, source, job, contract, table):
     from tillstar.streaming.validate import file_stream, run_validation
 
-    root = warehouse_root(spark, source, job)
     stream = file_stream(spark, source, RAW_SCHEMAS[table], pattern=f"{table}*.parquet")
+    root = f"{warehouse_root(spark, source, job)}/{contract.fingerprint(stream)}"
     return run_validation(spark, stream, contract, f"{root}/sink", f"{root}/checkpoint")
 
 

@@ -502,6 +502,201 @@ SALE_GAP_BY_YEAR = _gap("hours: {:02d}, minutes: {:02d}, seconds: {:02d}, millis
 SALE_GAP_BY_YEAR_NOTEBOOK = _gap("{:02d} hours, {:02d} minutes, {:02d} seconds, {:03d} milliseconds")
 
 
+# -- per-field flags, for splits, error records and counts -------------------------
+
+_USER_FLAGS = [
+    ("index", '"index" IS NOT NULL'),
+    ("first_name", f"coalesce(length({_strip('first_name')}) >= 1, false)"),
+    ("last_name", f"coalesce(length({_strip('last_name')}) >= 1, false)"),
+    ("date_of_birth", f"{_date('date_of_birth')} IS NOT NULL"),
+    ("company", "company IS NOT NULL"),
+    ("email_address", _email_ok("email_address")),
+    ("address", "address IS NOT NULL"),
+    ("country", "country IS NOT NULL"),
+    ("country_code", _ok(f"length({_country_code('country_code', 'country')}) = 2")),
+    ("phone_number", "phone_number IS NOT NULL"),
+    ("join_date", f"{_date('join_date')} IS NOT NULL"),
+    ("user_uuid", _uuid_ok("user_uuid")),
+]
+
+_CARD_FLAGS = [
+    ("card_number", "card_number IS NOT NULL"),
+    ("expiry_date", _ok(f"regexp_full_match({_strip('expiry_date')}, '(0[1-9]|1[0-2])/[0-9]{{2}}')")),
+    ("card_provider", "card_provider IS NOT NULL"),
+    ("date_payment_confirmed", f"{_date('date_payment_confirmed')} IS NOT NULL"),
+]
+
+_STAFF = f"try_cast(regexp_replace({_strip('staff_numbers')}, '[^0-9]', '', 'g') AS BIGINT)"
+
+
+def _store_flags(lenient: bool) -> list[tuple[str, str]]:
+    loc = _LOC if lenient else {c: c for c in _LOC}
+    latitude = (
+        f"({loc['latitude']} IS NULL OR {_dec(loc['latitude'])} IS NOT NULL)" if lenient
+        else f"{_dec('latitude')} IS NOT NULL"
+    )
+    return [
+        ("index", _ok(f"{_int(chr(34) + 'index' + chr(34))} >= 0")),
+        ("address", "true" if lenient else "address IS NOT NULL"),
+        ("longitude", f"({loc['longitude']} IS NULL OR {_dec(loc['longitude'])} IS NOT NULL)"),
+        ("lat", "has_lat"),
+        ("locality", "true"),
+        ("store_code", f"coalesce(length({_strip('store_code')}) >= 1, false)"),
+        ("staff_numbers", f"{_STAFF} IS NOT NULL"),
+        ("opening_date", f"{_date('opening_date')} IS NOT NULL"),
+        ("store_type", "store_type IS NOT NULL"),
+        ("latitude", latitude),
+        ("country_code", f"coalesce(length({_strip('country_code')}) = 2, false)"),
+        ("continent", "continent IS NOT NULL"),
+    ]
+
+
+_PRODUCT_FLAGS = [
+    ("product_name", "product_name IS NOT NULL"),
+    ("product_price", f"{_price('product_price')} IS NOT NULL"),
+    ("weight", f"{_grams('weight')} IS NOT NULL"),
+    ("category", "category IS NOT NULL"),
+    ("EAN", _ok(f"regexp_full_match({_strip('EAN')}, '[0-9]+')")),
+    ("date_added", f"{_date('date_added')} IS NOT NULL"),
+    ("uuid", _uuid_ok("uuid")),
+    ("removed", _ok(f"{_strip('removed')} IN ('Still_avaliable', 'Removed')")),
+    ("product_code", "product_code IS NOT NULL"),
+]
+
+_ORDER_FLAGS = [
+    ("level_0", "true"),
+    ("index", "true"),
+    ("date_uuid", _uuid_ok("date_uuid", True)),
+    ("user_uuid", _uuid_ok("user_uuid", True)),
+    ("card_number", "coalesce(length(card_number) BETWEEN 9 AND 21, false)"),
+    ("store_code", "true"),
+    ("product_code", "true"),
+    ("product_quantity", "coalesce(product_quantity IS NULL OR (isfinite(product_quantity) AND product_quantity >= 0 "
+                         "AND product_quantity < 1e8 AND product_quantity = round(product_quantity, 2)), false)"),
+]
+
+_DATE_FLAGS = [
+    ("timestamp", f"coalesce(length({_strip('timestamp')}) >= 1, false)"),
+    ("month", _ok(f"{_int('month')} BETWEEN 1 AND 12")),
+    ("year", _ok(f"{_int('year')} BETWEEN 1900 AND 2100")),
+    ("day", _ok(f"{_int('day')} BETWEEN 1 AND 31")),
+    ("time_period", _ok(f"{_strip('time_period')} IN ('Morning', 'Midday', 'Evening', 'Late_Hours')")),
+    ("date_uuid", _uuid_ok("date_uuid")),
+]
+
+_CARD_ROWS = "card_details"
+_PRODUCT_ROWS = _PRODUCT_CELLS
+_DATASETS = [
+    ("users", "legacy_users", _USER_FLAGS),
+    ("cards", _CARD_ROWS, _CARD_FLAGS),
+    ("stores", _RECORDS, _store_flags(True)),
+    ("products", _PRODUCT_ROWS, _PRODUCT_FLAGS),
+    ("date_times", "date_details", _DATE_FLAGS),
+    ("orders", "orders_table", _ORDER_FLAGS),
+]
+
+
+def _all(flags: list[tuple[str, str]]) -> str:
+    return " AND ".join(f"({f})" for _, f in flags)
+
+
+CLEAN_STORES = f"""
+SELECT {_int('"index"')} AS "index", {_strip('address')} AS address, {_dec('longitude')} AS longitude, lat,
+       {_strip('locality')} AS locality, {_strip('store_code')} AS store_code, {_STAFF} AS staff_numbers,
+       {_date('opening_date')} AS opening_date, {_strip('store_type')} AS store_type, {_dec('latitude')} AS latitude,
+       {_strip('country_code')} AS country_code, {_strip('continent')} AS continent
+FROM {_RECORDS}
+WHERE {_all(_store_flags(False))}
+"""
+
+VALIDATE_SPLIT = f"""
+SELECT "index", CASE WHEN {_all(_USER_FLAGS)} THEN 'valid' ELSE 'rejected' END AS side,
+       list_filter([{", ".join(f"CASE WHEN NOT ({f}) THEN '{n}' END" for n, f in _USER_FLAGS)}], lambda x: x IS NOT NULL) AS failed_fields
+FROM legacy_users
+"""
+
+ERROR_RECORDS = " UNION ALL ".join(
+    f"SELECT \"index\", '{n}' AS field, CAST({'\"index\"' if n == 'index' else n} AS VARCHAR) AS input, 'failed' AS message "
+    f"FROM legacy_users WHERE NOT ({f})"
+    for n, f in _USER_FLAGS
+)
+
+RECONCILE_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, count(*) AS input_rows, count(*) FILTER (WHERE {_all(flags)}) AS valid_rows, "
+    f"count(*) FILTER (WHERE NOT ({_all(flags)})) AS rejected_rows, true AS balanced FROM {rows}"
+    for name, rows, flags in _DATASETS
+)
+
+REJECT_SUMMARY = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, '{n}' AS field, count(*) FILTER (WHERE NOT ({f})) AS rejected_rows FROM {rows}"
+    for name, rows, flags in _DATASETS
+    for n, f in flags
+) + ") WHERE rejected_rows > 0"
+
+PROCESS_DATASET = f"""
+SELECT 'users' AS dataset, count(*) FILTER (WHERE {_all(_USER_FLAGS)}) AS valid_rows,
+       count(*) FILTER (WHERE NOT ({_all(_USER_FLAGS)})) AS rejected_rows
+FROM legacy_users
+"""
+
+_DIMS = f"""
+WITH u AS ({CLEAN_USERS}), c AS ({CLEAN_CARDS}), s AS ({CLEAN_STORES_LENIENT}), p AS ({CLEAN_PRODUCTS}),
+     d AS ({CLEAN_DATE_TIMES}), o AS ({CLEAN_ORDERS})
+"""
+
+PRIMARY_KEY_AUDIT = _DIMS + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_column, CAST({k} AS VARCHAR) AS key_value, count(*) AS \"rows\" "
+    f"FROM {a} GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"
+    for t, k, a in [("dim_users", "user_uuid", "u"), ("dim_card_details", "card_number", "c"),
+                    ("dim_store_details", "store_code", "s"), ("dim_products", "product_code", "p"),
+                    ("dim_date_times", "date_uuid", "d")]
+)
+
+FOREIGN_KEY_AUDIT = _DIMS + " UNION ALL ".join(
+    f"SELECT '{col}' AS fact_column, '{t}' AS dimension, o.{col} AS key_value, count(*) AS fact_rows "
+    f"FROM o WHERE o.{col} IS NOT NULL AND o.{col} NOT IN (SELECT {col} FROM {a} WHERE {col} IS NOT NULL) GROUP BY o.{col}"
+    for col, t, a in [("date_uuid", "dim_date_times", "d"), ("user_uuid", "dim_users", "u"),
+                      ("card_number", "dim_card_details", "c"), ("store_code", "dim_store_details", "s"),
+                      ("product_code", "dim_products", "p")]
+)
+
+CARD_KEY_MISMATCH = f"""
+WITH c AS ({CLEAN_CARDS}), o AS ({CLEAN_ORDERS}),
+orphans AS (SELECT card_number, count(*) AS n FROM o
+            WHERE card_number IS NOT NULL AND card_number NOT IN (SELECT card_number FROM c) GROUP BY card_number)
+SELECT regexp_replace(card_number, '[^0-9]', '', 'g') IN (SELECT card_number FROM c) AS repairable,
+       sum(n)::BIGINT AS orphan_rows, count(*) AS orphan_values
+FROM orphans GROUP BY repairable
+"""
+
+ADD_UNKNOWN_MEMBERS = f"""
+WITH s AS ({CLEAN_STORES_LENIENT}), o AS ({CLEAN_ORDERS})
+SELECT * FROM s
+UNION ALL
+SELECT 0, 'Unknown', 0.0, NULL, 'Unknown', store_code, 0, NULL, 'Unknown', 0.0, 'Unknown', 'Unknown'
+FROM (SELECT DISTINCT store_code FROM o WHERE store_code IS NOT NULL AND store_code NOT IN (SELECT store_code FROM s))
+"""
+
+MAX_LENGTHS = f"""
+WITH s AS ({CLEAN_STORES_LENIENT})
+SELECT column_name, max_length FROM (
+""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, coalesce(max(length({c})), 0)::INTEGER AS max_length FROM s"
+    for c in ("address", "lat", "locality", "store_code", "store_type", "country_code", "continent")
+) + ")"
+
+CONFORM_TYPES = f"""
+WITH o AS ({CLEAN_ORDERS})
+SELECT * FROM (VALUES ('date_uuid', 'UUID', 0::BIGINT), ('user_uuid', 'UUID', 0::BIGINT)) t(column_name, target_type, failed)
+UNION ALL SELECT 'card_number', 'VARCHAR(' || coalesce(max(length(card_number)), 0) || ')', 0 FROM o
+UNION ALL SELECT 'store_code', 'VARCHAR(' || coalesce(max(length(store_code)), 0) || ')', 0 FROM o
+UNION ALL SELECT 'product_code', 'VARCHAR(' || coalesce(max(length(product_code)), 0) || ')', 0 FROM o
+UNION ALL SELECT 'product_quantity', 'SMALLINT',
+    count(*) FILTER (WHERE product_quantity IS NOT NULL AND (product_quantity <> floor(product_quantity)
+                     OR product_quantity < -32768 OR product_quantity > 32767)) FROM o
+"""
+
+
 def oracle_sql() -> dict[str, str]:
     """Query name to its DuckDB statement."""
     return {
@@ -551,4 +746,24 @@ def oracle_sql() -> dict[str, str]:
         "country_store_type_sales": COUNTRY_STORE_TYPE_SALES,
         "sale_gap_by_year": SALE_GAP_BY_YEAR,
         "sale_gap_by_year_notebook": SALE_GAP_BY_YEAR_NOTEBOOK,
+        "clean_stores": CLEAN_STORES,
+        "validate_split": VALIDATE_SPLIT,
+        "error_records": ERROR_RECORDS,
+        "reconcile_counts": RECONCILE_COUNTS,
+        "reject_summary": REJECT_SUMMARY,
+        "process_dataset": PROCESS_DATASET,
+        "primary_key_audit": PRIMARY_KEY_AUDIT,
+        "foreign_key_audit": FOREIGN_KEY_AUDIT,
+        "card_key_mismatch": CARD_KEY_MISMATCH,
+        "add_unknown_members": ADD_UNKNOWN_MEMBERS,
+        "max_lengths": MAX_LENGTHS,
+        "conform_types": CONFORM_TYPES,
+        "table_overwrite": CLEAN_USERS,
+        "load_users": CLEAN_USERS,
+        "load_cards": CLEAN_CARDS,
+        "load_stores": CLEAN_STORES_LENIENT,
+        "load_date_times": CLEAN_DATE_TIMES,
+        "load_orders": CLEAN_ORDERS,
+        "stream_clean_orders": CLEAN_ORDERS,
+        "stream_clean_date_times": CLEAN_DATE_TIMES,
     }

@@ -43,16 +43,6 @@ def read_column_document(
     return rows.select(label, *columns)
 
 
-def to_column_document(df: DataFrame, label: str = "label") -> DataFrame:
-    """The one-line text of a column document for the rows of ``df`` (a single string)."""
-    cols = [c for c in df.columns if c != label]
-    per_col = [
-        F.map_from_entries(F.collect_list(F.struct(F.col(label), F.col(c).cast("string")))).alias(c)
-        for c in cols
-    ]
-    return df.agg(*per_col).select(F.to_json(F.struct(*cols)).alias("value"))
-
-
 class DownloadError(RuntimeError):
     """A document could not be downloaded."""
 
