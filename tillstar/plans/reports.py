@@ -15,7 +15,7 @@ side only when its measured size is under the configured threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import calendar_day_ok, clock_seconds
@@ -119,17 +119,30 @@ def store_type_share(orders: DataFrame, products: DataFrame, stores: DataFrame)
     The denominator is the sales of the fact joined to products only,
     without the store join, so sales at unknown store codes make the
     shares add up to less than 100.
+
+    One pass: per-store sales (already partitioned by store code) are
+    left-joined to the stores; a store code counts in the denominator once,
+    however many store rows share it, and in the numerator of every store
+    type it matches. The total is then taken over the per-type result,
+    which has one row per store type.
     """
     per_store = _sales_by_store(orders, products)
-    total = per_store.agg(F.sum("sales").cast("decimal(24,4)").alias("all_sales"))
+    typed = stores.select("store_code", "store_type", F.lit(True).alias("matched"))
+    joined = per_store.join(typed, "store_code", "left")
+    first = F.row_number().over(Window.partitionBy("store_code").orderBy(F.col("store_type").asc_nulls_last()))
     per_type = (
-        per_store.join(stores.select("store_code", "store_type"), "store_code")
-        .groupBy("store_type")
-        .agg(F.sum("sales").cast(SALES).alias("total_sales"))
+        joined.withColumn("first", first == 1)
+        .groupBy("store_type", "matched")
+        .agg(
+            F.sum("sales").alias("sales"),
+            F.sum(F.when(F.col("first"), F.col("sales"))).alias("once"),
+        )
+        .withColumn("all_sales", F.sum("once").over(Window.partitionBy()).cast("decimal(24,4)"))
+        .where(F.col("matched").isNotNull())
     )
     share = F.round(F.col("total_sales").cast("decimal(24,4)") * F.lit(100) / F.col("all_sales"), 2)
     return (
-        per_type.crossJoin(total)
+        per_type.select("store_type", F.col("sales").cast(SALES).alias("total_sales"), "all_sales")
         .select("store_type", "total_sales", share.cast("decimal(38,2)").alias("percentage_total"))
         .orderBy(F.col("total_sales").desc(), F.col("store_type").asc_nulls_last())
     )
