@@ -16,6 +16,18 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import digits_only
 
 
+def _anti(counted: DataFrame, keys: DataFrame, on: list[str], count: str) -> DataFrame:
+    """Rows of an aggregated ``counted`` whose ``on`` values are not in ``keys``.
+
+    The condition also reads the aggregated ``count`` column. A condition on
+    grouping keys alone lets the optimizer move the anti-join below the
+    aggregation, which would shuffle every fact row (a hot key included)
+    instead of one combined row per distinct key.
+    """
+    cond = reduce(lambda a, b: a & b, [counted[c] == keys[c] for c in on]) & (counted[count] > 0)
+    return counted.join(keys, cond, "left_anti")
+
+
 def primary_key_audit(tables: list[tuple[str, str, DataFrame]]) -> DataFrame:
     """Key values that are null or repeated, per (table name, key column, table).
 
@@ -65,7 +77,7 @@ def foreign_key_audit(fact: DataFrame, links: list[tuple[str, str, DataFrame, st
         links[1:],
         F.when(F.col("fact_column") == links[0][0], F.lit(links[0][1])),
     )
-    return counted.join(keys, ["fact_column", "key_value"], "left_anti").select(
+    return _anti(counted, keys, ["fact_column", "key_value"], "fact_rows").select(
         "fact_column", names.alias("dimension"), "key_value", "fact_rows"
     )
 
@@ -77,12 +89,12 @@ def card_key_mismatch(fact: DataFrame, cards: DataFrame) -> DataFrame:
     numbers, for each value of ``repairable`` that occurs.
     """
     card_keys = cards.select(F.col("card_number").alias("key")).distinct()
-    orphans = (
+    counted = (
         fact.where(F.col("card_number").isNotNull())
         .groupBy("card_number")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .join(card_keys.withColumnRenamed("key", "card_number"), "card_number", "left_anti")
     )
+    orphans = _anti(counted, card_keys.withColumnRenamed("key", "card_number"), ["card_number"], "rows")
     digits = orphans.withColumn("key", digits_only(F.col("card_number")))
     flagged = digits.join(card_keys.withColumn("hit", F.lit(True)), "key", "left")
     return flagged.groupBy(F.coalesce(F.col("hit"), F.lit(False)).alias("repairable")).agg(
@@ -97,12 +109,12 @@ def add_unknown_members(stores: DataFrame, fact: DataFrame) -> DataFrame:
     A placeholder has text fields ``Unknown``, numbers 0 and a null opening
     date and ``lat``, so inner joins of the fact keep its sales.
     """
-    missing = (
+    codes = (
         fact.where(F.col("store_code").isNotNull())
-        .select("store_code")
-        .distinct()
-        .join(stores.select("store_code"), "store_code", "left_anti")
+        .groupBy("store_code")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
+    missing = _anti(codes, stores.select("store_code"), ["store_code"], "rows").select("store_code")
     types = dict(stores.dtypes)
     defaults = {
         "index": F.lit(0), "address": F.lit("Unknown"), "longitude": F.lit(0.0),
