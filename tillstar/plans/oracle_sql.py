@@ -697,6 +697,74 @@ UNION ALL SELECT 'product_quantity', 'SMALLINT',
 """
 
 
+_STAR_NAMES = {
+    "users": "dim_users", "cards": "dim_card_details", "stores": "dim_store_details",
+    "products": "dim_products", "date_times": "dim_date_times", "orders": "orders_table",
+}
+
+BUILD_STAR = " UNION ALL ".join(
+    f"SELECT '{_STAR_NAMES[name]}' AS table_name, count(*) AS input_rows, "
+    f"count(*) FILTER (WHERE {_all(flags)}) AS loaded_rows, "
+    f"count(*) FILTER (WHERE NOT ({_all(flags)})) AS rejected_rows FROM {rows}"
+    for name, rows, flags in _DATASETS
+)
+
+# Warehouse type of each star column: (table, column, kind, width); width None
+# means the longest value found.
+_TARGETS = [
+    ("orders_table", "date_uuid", "UUID", None), ("orders_table", "user_uuid", "UUID", None),
+    ("orders_table", "card_number", "VARCHAR", None), ("orders_table", "store_code", "VARCHAR", None),
+    ("orders_table", "product_code", "VARCHAR", None), ("orders_table", "product_quantity", "SMALLINT", None),
+    ("dim_users", "first_name", "VARCHAR", 255), ("dim_users", "last_name", "VARCHAR", 255),
+    ("dim_users", "date_of_birth", "DATE", None), ("dim_users", "country_code", "VARCHAR", None),
+    ("dim_users", "join_date", "DATE", None), ("dim_users", "user_uuid", "UUID", None),
+    ("dim_store_details", "longitude", "FLOAT", None), ("dim_store_details", "locality", "VARCHAR", 255),
+    ("dim_store_details", "store_code", "VARCHAR", None), ("dim_store_details", "staff_numbers", "SMALLINT", None),
+    ("dim_store_details", "opening_date", "DATE", None), ("dim_store_details", "store_type", "VARCHAR", 255),
+    ("dim_store_details", "latitude", "FLOAT", None), ("dim_store_details", "country_code", "VARCHAR", 10),
+    ("dim_store_details", "continent", "VARCHAR", 255),
+    ("dim_products", "product_name", "VARCHAR", 255), ("dim_products", "product_price", "FLOAT", None),
+    ("dim_products", "weight", "FLOAT", None), ("dim_products", "category", "VARCHAR", 255),
+    ("dim_products", "date_added", "DATE", None), ("dim_products", "uuid", "UUID", None),
+    ("dim_products", "removed", "VARCHAR", 20), ("dim_products", "product_code", "VARCHAR", None),
+    ("dim_products", "weight_class", "VARCHAR", 20),
+    ("dim_date_times", "month", "VARCHAR", 50), ("dim_date_times", "year", "VARCHAR", 50),
+    ("dim_date_times", "day", "VARCHAR", 50), ("dim_date_times", "time_period", "VARCHAR", 50),
+    ("dim_date_times", "date_uuid", "UUID", None),
+    ("dim_card_details", "card_number", "VARCHAR", None), ("dim_card_details", "expiry_date", "VARCHAR", 7),
+    ("dim_card_details", "date_payment_confirmed", "DATE", None),
+]
+
+_STAR_CTES = {
+    "orders_table": CLEAN_ORDERS, "dim_users": CLEAN_USERS, "dim_store_details": CLEAN_STORES_LENIENT,
+    "dim_products": f"SELECT *, {_weight_class('weight')} AS weight_class FROM ({CLEAN_PRODUCTS})",
+    "dim_date_times": CLEAN_DATE_TIMES, "dim_card_details": CLEAN_CARDS,
+}
+
+
+def _target_row(table: str, column: str, kind: str, width) -> str:
+    c = f"CAST({column} AS VARCHAR)"
+    if kind == "VARCHAR":
+        label = f"'VARCHAR({width})'" if width else f"'VARCHAR(' || coalesce(max(length({c})), 0) || ')'"
+        failed = f"count(*) FILTER (WHERE length({c}) > {width})" if width else "count(*) FILTER (WHERE false)"
+    elif kind == "UUID":
+        label, failed = "'UUID'", f"count(*) FILTER (WHERE {column} IS NOT NULL AND NOT {_uuid_ok(c)})"
+    elif kind == "SMALLINT":
+        label = "'SMALLINT'"
+        failed = (f"count(*) FILTER (WHERE {column} IS NOT NULL AND ({column} <> floor({column}) "
+                  f"OR {column} < -32768 OR {column} > 32767))")
+    else:
+        label, failed = f"'{kind}'", "count(*) FILTER (WHERE false)"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, {label} AS target_type, "
+            f"({failed})::BIGINT AS failed FROM t_{table}")
+
+
+CONFORM_STAR = (
+    "WITH " + ", ".join(f"t_{t} AS ({sql})" for t, sql in _STAR_CTES.items()) + " "
+    + " UNION ALL ".join(_target_row(*t) for t in _TARGETS)
+)
+
+
 def oracle_sql() -> dict[str, str]:
     """Query name to its DuckDB statement."""
     return {
@@ -766,4 +834,6 @@ def oracle_sql() -> dict[str, str]:
         "load_orders": CLEAN_ORDERS,
         "stream_clean_orders": CLEAN_ORDERS,
         "stream_clean_date_times": CLEAN_DATE_TIMES,
+        "build_star": BUILD_STAR,
+        "conform_star": CONFORM_STAR,
     }
