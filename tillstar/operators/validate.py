@@ -15,7 +15,7 @@ raw rows and per-field error records are three projections of that frame.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,6 @@ from pyspark.sql import types as T
 VALUE = "__v_"
 OK = "__ok_"
 VALID = "__valid"
-SIDE = "_side"
 
 _NUMERIC_RAW = ("long", "int", "bigint", "integer", "double")
 
@@ -72,7 +71,6 @@ class Contract:
     dataset: str
     fields: tuple[Field, ...]
     row_id: str | None = None
-    extra: tuple[str, ...] = field(default=())
 
     @property
     def names(self) -> list[str]:
@@ -81,9 +79,7 @@ class Contract:
     @property
     def schema(self) -> T.StructType:
         """Schema of the valid rows."""
-        return T.StructType(
-            [T.StructField(f.name, T._parse_datatype_string(f.dtype), True) for f in self.fields]
-        )
+        return T.StructType.fromDDL(", ".join(f"`{f.name}` {f.dtype}" for f in self.fields))
 
     def raw_row(self, df: DataFrame) -> dict[str, Column]:
         """Raw values by name: every input column, plus absent optional fields as nulls.

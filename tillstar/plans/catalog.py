@@ -14,22 +14,21 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillstar.functions import checks, dates, numbers, text, uuids
+from tillstar.operators import conform, integrity
 from tillstar.operators import contracts as C
-from tillstar.operators.conform import STAR_TARGETS, conform_types
-from tillstar.operators import integrity
-from tillstar.operators.conform import max_lengths as _max_lengths
-from tillstar.operators.validate import OK, VALID, validate_split as _validate_split
-from tillstar.plans import jobs, reports
+from tillstar.operators import validate as V
+from tillstar.plans import jobs, reports, star
 from tillstar.plans.star import Star, product_cells, store_records, with_weight_class
 from tillstar.session import warehouse_root
 from tillstar.sources import sinks
 from tillstar.sources.database import read_table
+from tillstar.sources.delimited import read_csv
 from tillstar.sources.extracts import RAW_SCHEMAS, USER_TEXT, Extracts
 from tillstar.sources.pages import union_page_tables
 from tillstar.sources.rest import STORE_KEYS, parse_store_records, replay_responses
+from tillstar.streaming.validate import file_stream, run_validation
 
 CARD_HEADER = ["card_number", "expiry_date", "card_provider", "date_payment_confirmed"]
 
@@ -62,9 +61,7 @@ def clean_cards(spark, source):
 
 
 def clean_stores(spark, source):
-    from tillstar.plans.star import clean_stores as run
-
-    return run(_x(spark, source).store_responses(), lenient=False)
+    return star.clean_stores(_x(spark, source).store_responses(), lenient=False)
 
 
 def clean_stores_lenient(spark, source):
@@ -84,9 +81,7 @@ def clean_date_times(spark, source):
 
 
 def clean_date_times_strict(spark, source):
-    from tillstar.plans.star import clean_date_times as run
-
-    return run(_x(spark, source).date_entries(), strict=True)
+    return star.clean_date_times(_x(spark, source).date_entries(), strict=True)
 
 
 # -- reports --------------------------------------------------------------------
@@ -321,7 +316,7 @@ def coerce_required(spark, source):
 
 
 def validate_split(spark, source):
-    return _validate_split(C.USERS, _x(spark, source).users(), key="index")
+    return V.validate_split(C.USERS, _x(spark, source).users(), key="index")
 
 
 def contract_project(spark, source):
@@ -377,8 +372,6 @@ def quarantine_sink(spark, source):
     users = _x(spark, source).users()
     annotated = C.USERS.annotate(users)
     sinks.write_quarantine(C.USERS.rejected_rows(annotated, list(users.columns)), wh.rejects("users"))
-    from tillstar.sources.delimited import read_csv
-
     return read_csv(spark, wh.rejects("users"), RAW_SCHEMAS["legacy_users"], missing=())
 
 
@@ -445,20 +438,14 @@ def build_star(spark, source):
 def max_lengths(spark, source):
     stores = _star(spark, source).stores()
     cols = ["address", "lat", "locality", "store_code", "store_type", "country_code", "continent"]
-    return _max_lengths(stores, cols)
+    return conform.max_lengths(stores, cols)
 
 
 def conform_types(spark, source):
-    report, _ = conform_types_of(spark, clean_orders(spark, source), "orders_table")
+    report, _ = conform.conform_types(spark, clean_orders(spark, source), conform.STAR_TARGETS["orders_table"])
     return report
 
 
-def conform_types_of(spark, df, table):
-    from tillstar.operators.conform import conform_types as run
-
-    return run(spark, df, STAR_TARGETS[table])
-
-
 def _star_tables(spark, source) -> dict[str, DataFrame]:
     s = _star(spark, source)
     return {
@@ -517,8 +504,8 @@ def reconcile_counts(spark, source):
             a.agg(
                 F.lit(name).alias("dataset"),
                 F.count(F.lit(1)).alias("input_rows"),
-                F.count(F.when(F.col(VALID), 1)).alias("valid_rows"),
-                F.count(F.when(~F.col(VALID), 1)).alias("rejected_rows"),
+                F.count(F.when(F.col(V.VALID), 1)).alias("valid_rows"),
+                F.count(F.when(~F.col(V.VALID), 1)).alias("rejected_rows"),
             )
         )
     out = reduce(DataFrame.unionByName, parts)
@@ -532,7 +519,7 @@ def reject_summary(spark, source):
     parts = []
     for name, contract, raw in _DATASETS:
         a = contract.annotate(raw(x))
-        counts = a.agg(*[F.count(F.when(~F.col(OK + f), 1)).alias(f) for f in contract.names])
+        counts = a.agg(*[F.count(F.when(~F.col(V.OK + f), 1)).alias(f) for f in contract.names])
         stacked = counts.select(
             F.inline(
                 F.array(
@@ -555,8 +542,6 @@ def reject_summary(spark, source):
 
 
 def _stream_job(spark, source, job, contract, table):
-    from tillstar.streaming.validate import file_stream, run_validation
-
     stream = file_stream(spark, source, RAW_SCHEMAS[table], pattern=f"{table}*.parquet")
     root = f"{warehouse_root(spark, source, job)}/{contract.fingerprint(stream)}"
     return run_validation(spark, stream, contract, f"{root}/sink", f"{root}/checkpoint")

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tillstar.operators import contracts as C
 from tillstar.operators.conform import STAR_TARGETS, conform_types
 from tillstar.operators.integrity import foreign_key_audit, primary_key_audit
-from tillstar.operators.validate import OK, VALID, Contract
+from tillstar.operators.validate import VALID, Contract
 from tillstar.plans.star import store_records, with_weight_class
 from tillstar.sources import sinks
 from tillstar.sources.rest import replay_responses

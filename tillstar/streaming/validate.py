@@ -14,6 +14,7 @@ the batching and however often the query stops.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,13 +70,15 @@ def start_validation(
 
 
 def read_sink(spark: SparkSession, sink: str, side: str, schema: T.StructType) -> DataFrame:
-    """All rows written to one side of a validation sink so far."""
+    """All rows written to one side of a validation sink so far (``schema`` is not changed)."""
     path = f"{sink}/{side}"
+    with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
     try:
-        df = spark.read.schema(schema.add("batch_id", T.LongType())).parquet(path)
-    except Exception:
+        df = spark.read.schema(with_batch).parquet(path)
+    except AnalysisException:
+        # Nothing has been written to this side yet.
         return spark.createDataFrame([], schema)
-    return df.drop("batch_id").select([F.col(f"`{f.name}`") for f in schema.fields if f.name != "batch_id"])
+    return df.select([F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def run_validation(
@@ -90,4 +93,4 @@ def run_validation(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_sink(spark, sink, "valid", T.StructType(list(contract.schema.fields)))
+    return read_sink(spark, sink, "valid", contract.schema)
