@@ -177,3 +177,27 @@ def test_rules_never_throw_on_arbitrary_text(spark):
         assert valid.count() + rejected.count() == len(values)
 
     check()
+
+
+def test_custom_contract_with_cross_field_rule(spark):
+    from tillstar.operators.validate import Contract, Field, Outcome
+
+    def sku(row):
+        v = F.upper(F.trim(row["sku"]))
+        return Outcome(v, F.coalesce(v.rlike("^[A-Z]{3}-[0-9]+$"), F.lit(False)))
+
+    def price(row):
+        # Reads another field of the row: bulk items must cost at least 10.
+        p = row["price"].cast("double")
+        bulk = F.upper(F.trim(row["sku"])).startswith("BLK")
+        return Outcome(p, p.isNotNull() & (~bulk | (p >= 10)))
+
+    contract = Contract("skus", (Field("sku", "string", sku, "bad sku"), Field("price", "double", price, "bad price")))
+    df = spark.createDataFrame(
+        [(" abc-1 ", "2.5"), ("BLK-2", "5"), ("BLK-3", "12"), ("x", "1"), ("ABC-4", None)], "sku string, price string"
+    )
+    valid, rejected, errors = split(contract, df)
+    assert sorted(tuple(r) for r in valid.collect()) == [("ABC-1", 2.5), ("BLK-3", 12.0)]
+    assert rejected.count() == 3
+    got = sorted(((r.field, r.input) for r in errors.collect()), key=lambda t: (t[0], t[1] or ""))
+    assert got == [("price", None), ("price", "5"), ("sku", "x")]

@@ -67,10 +67,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read extract ``name`` from ``folder/<name>.parquet`` with its declared schema."""
+def read_extract(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read extract ``name`` from ``folder/<name>.parquet`` with its declared schema.
+
+    ``spread_rows=False`` skips :func:`spread`, for inputs whose first step
+    is a grouped aggregation that redistributes the rows anyway.
+    """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return spread(df)
+    return spread(df) if spread_rows else df
 
 
 class Extracts:
@@ -80,8 +84,8 @@ class Extracts:
         self.spark = spark
         self.folder = folder
 
-    def read(self, name: str) -> DataFrame:
-        return read_extract(self.spark, self.folder, name)
+    def read(self, name: str, spread_rows: bool = True) -> DataFrame:
+        return read_extract(self.spark, self.folder, name, spread_rows)
 
     def users(self) -> DataFrame:
         return self.read("legacy_users")
@@ -90,7 +94,8 @@ class Extracts:
         return self.read("card_details")
 
     def store_responses(self) -> DataFrame:
-        return self.read("store_responses")
+        # Every use groups the responses by store first, which spreads them.
+        return self.read("store_responses", spread_rows=False)
 
     def products(self) -> DataFrame:
         return self.read("products_csv")
