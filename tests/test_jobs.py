@@ -75,3 +75,16 @@ def test_conform_types_reports_and_casts(spark):
     assert rows == {"u": ("UUID", 1), "code": ("VARCHAR(4)", 1), "q": ("SMALLINT", 2), "d": ("VARCHAR(10)", 0)}
     assert dict(conformed.dtypes)["q"] == "double"
     assert max_lengths(df, ["code", "d"]).collect()[0].max_length == 6
+
+
+def test_duplicate_order_lines_against_brute_force(spark, data_root):
+    import collections
+
+    import pandas as pd
+
+    for scale in ("sf0.01", "odd"):
+        folder = f"{data_root}/{scale}"
+        counts = collections.Counter(pd.read_parquet(f"{folder}/orders_table.parquet")["level_0"].tolist())
+        expected = {(int(k), n) for k, n in counts.items() if n > 1}
+        got = {(r.level_0, r.copies) for r in catalog.duplicate_order_lines(spark, folder).collect()}
+        assert got == expected and got

@@ -356,6 +356,20 @@ def store_fetch_failures(spark, source):
     return fetched.where(~F.col("ok")).select("store_number", "attempts")
 
 
+def duplicate_order_lines(spark, source):
+    """Order rows delivered more than once (same ``level_0``) and how many copies arrived.
+
+    The fact keeps every copy (no deduplication), so these rows count more
+    than once in the reports; this lists them for tracing reloads.
+    """
+    orders = _x(spark, source).orders()
+    return (
+        orders.groupBy("level_0")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
 def json_table_scan(spark, source):
     entries = _x(spark, source).date_entries()
     return entries.select([F.col(c).cast("string").alias(c) for c in entries.columns])
