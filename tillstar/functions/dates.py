@@ -29,8 +29,9 @@ DATE_FORMS = (
     (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "d/M/yyyy"),
 )
 
-# A time of day at the end of a date text: '2020-01-05 13:45', '... 13:45:07.5'.
-_TRAILING_TIME = r"[ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"
+# A time of day at the end of a date text ('2020-01-05 13:45', '... 13:45:07.5'),
+# with any white space after it.
+_TRAILING_TIME = r"(?U)[ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?[\s\x{1C}-\x{1F}]*$"
 
 
 def parse_date(c: Column, forms: tuple[tuple[str, str], ...] = DATE_FORMS) -> Column:
@@ -40,8 +41,11 @@ def parse_date(c: Column, forms: tuple[tuple[str, str], ...] = DATE_FORMS) -> Co
     then the forms are tried in order. Month names are English in any case.
     Partial dates, two-digit years and impossible days give null.
     """
-    t = F.regexp_replace(F.replace(strip(c), F.lit(","), F.lit("")), _TRAILING_TIME, "")
-    t = strip(t)
+    no_commas = F.replace(c, F.lit(","), F.lit(""))
+    untimed = F.when(F.instr(no_commas, ":") > 0, F.regexp_replace(no_commas, _TRAILING_TIME, "")).otherwise(
+        no_commas
+    )
+    t = strip(untimed)
     parsed = [F.when(t.rlike(pattern), F.try_to_date(t, fmt)) for pattern, fmt in forms]
     return F.coalesce(*parsed)
 

@@ -21,9 +21,8 @@ WHITESPACE = (
     "    　"
 )
 
-# Regex character class with the same members, for patterns that must not
-# match white space.
-WHITESPACE_CLASS = "[\\s\\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+# Regex class with the same members: Unicode white space plus 0x1C-0x1F.
+WHITESPACE_PATTERN = "(?U)[\\s\\x{1C}-\\x{1F}]"
 
 
 def strip(c: Column) -> Column:
@@ -63,7 +62,7 @@ def clean_phone(c: Column) -> Column:
     v = strip(c)
     v = F.regexp_replace(v, r"^\+[0-9]{2,3}\(0\)|^001[- ]?", "")
     v = F.regexp_replace(v, r"^\(0\)|^\(00\)|\(", "")
-    v = F.regexp_replace(v, r"\)", "")
+    v = F.replace(v, F.lit(")"), F.lit(""))
     v = F.regexp_replace(v, r"^[0-9]{2,3}", "")
     v = F.replace(v, F.lit("-"), F.lit(", "))
     v = F.replace(v, F.lit("."), F.lit(", "))
@@ -71,11 +70,9 @@ def clean_phone(c: Column) -> Column:
     return strip(v)
 
 
-# Local part: anything but '@' and white space. Domain: dot-separated labels
-# of letters (any script), ASCII digits and hyphens, with at least one dot.
-_EMAIL = (
-    "^[^@" + WHITESPACE_CLASS[1:-1] + "]+@(?:[\\p{L}0-9-]+\\.)+[\\p{L}0-9-]+$"
-)
+# Domain: dot-separated labels of letters (any script), ASCII digits and
+# hyphens, with at least one dot. Possessive quantifiers: no backtracking.
+_DOMAIN = "^[\\p{L}0-9-]++(?:\\.[\\p{L}0-9-]++)++$"
 
 
 def repair_email(c: Column) -> Column:
@@ -84,15 +81,26 @@ def repair_email(c: Column) -> Column:
 
 
 def email_ok(repaired: Column) -> Column:
-    """Syntax check on an address after :func:`repair_email`."""
-    return F.coalesce(repaired.rlike(_EMAIL), F.lit(False))
+    """Syntax check on an address after :func:`repair_email`.
+
+    Exactly one ``@``; a non-empty local part without white space (so no
+    display name); a domain as in ``_DOMAIN``. Checked piecewise: one
+    pattern over the whole address with a negated white-space class
+    backtracks and costs several times more per row.
+    """
+    local = F.substring_index(repaired, "@", 1)
+    domain = F.substring_index(repaired, "@", -1)
+    one_at = (F.length(repaired) - F.length(F.replace(repaired, F.lit("@"), F.lit("")))) == 1
+    ok = one_at & (F.length(local) > 0) & ~local.rlike(WHITESPACE_PATTERN) & domain.rlike(_DOMAIN)
+    return F.coalesce(ok, F.lit(False))
 
 
 def normal_email(repaired: Column) -> Column:
     """The repaired address with its domain lower-cased; null when invalid."""
     local = F.substring_index(repaired, "@", 1)
     domain = F.substring_index(repaired, "@", -1)
-    return F.when(email_ok(repaired), F.concat(local, F.lit("@"), F.lower(domain)))
+    # Null unless valid; the check and the value share their parts (see uuids).
+    return F.concat(local, F.lit("@"), F.lower(domain), F.when(email_ok(repaired), F.lit("")))
 
 
 def repair_country_code(code: Column, country: Column) -> Column:

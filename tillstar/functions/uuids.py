@@ -57,4 +57,6 @@ def normalize_uuid(c: Column, loose_hyphens: bool = False) -> Column:
         F.substr(h, F.lit(17), F.lit(4)), F.lit("-"),
         F.substr(h, F.lit(21), F.lit(12)),
     )
-    return F.when(uuid_ok(c, loose_hyphens), grouped)
+    # concat is null when the check fails; value and check are both always
+    # evaluated, so their shared parts (strip, unwrapping) are computed once.
+    return F.concat(grouped, F.when(uuid_ok(c, loose_hyphens), F.lit("")))
