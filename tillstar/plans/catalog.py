@@ -53,34 +53,42 @@ def _successful_records(spark: SparkSession, source: str) -> DataFrame:
 
 
 def clean_users(spark, source):
+    """Valid user rows, cleaned and typed by the user contract."""
     return _star(spark, source).users()
 
 
 def clean_cards(spark, source):
+    """Valid card rows from the document pages, with card numbers reduced to digits."""
     return _star(spark, source).cards()
 
 
 def clean_stores(spark, source):
+    """Valid stores under the strict contract (a store without coordinates fails)."""
     return star.clean_stores(_x(spark, source).store_responses(), lenient=False)
 
 
 def clean_stores_lenient(spark, source):
+    """Valid stores under the lenient contract, which keeps stores without a location."""
     return _star(spark, source).stores()
 
 
 def clean_products(spark, source):
+    """Valid products of the CSV extract, with prices and gram weights parsed."""
     return _star(spark, source).products()
 
 
 def clean_orders(spark, source):
+    """Valid order rows projected to the order contract and typed."""
     return _star(spark, source).orders()
 
 
 def clean_date_times(spark, source):
+    """Valid sale-time entries (no clock or calendar check)."""
     return _star(spark, source).date_times()
 
 
 def clean_date_times_strict(spark, source):
+    """Valid sale-time entries whose clock time and calendar day are also real."""
     return star.clean_date_times(_x(spark, source).date_entries(), strict=True)
 
 
@@ -88,48 +96,58 @@ def clean_date_times_strict(spark, source):
 
 
 def stores_by_country(spark, source):
+    """Number of stores per country code."""
     return reports.stores_by_country(_star(spark, source).stores())
 
 
 def top_localities(spark, source):
+    """The seven localities with the most stores."""
     return reports.top_localities(_star(spark, source).stores())
 
 
 def top_sales_months(spark, source):
+    """The six calendar months with the highest sales, all years pooled."""
     s = _star(spark, source)
     return reports.top_sales_months(s.orders(), s.products(), s.date_times())
 
 
 def top_year_months(spark, source):
+    """The ten (year, month) pairs with the highest sales."""
     s = _star(spark, source)
     return reports.top_year_months(s.orders(), s.products(), s.date_times())
 
 
 def sales_by_channel(spark, source):
+    """Sale count and units sold for web and offline stores."""
     s = _star(spark, source)
     return reports.sales_by_channel(s.orders(), s.stores())
 
 
 def store_type_share(spark, source):
+    """Sales per store type and its share of all sales."""
     s = _star(spark, source)
     return reports.store_type_share(s.orders(), s.products(), s.stores())
 
 
 def staff_by_country(spark, source):
+    """Total staff per country code."""
     return reports.staff_by_country(_star(spark, source).stores())
 
 
 def country_store_type_sales(spark, source, country: str = "DE"):
+    """Sales per store type in one country (Germany by default), lowest first."""
     s = _star(spark, source)
     return reports.country_store_type_sales(s.orders(), s.products(), s.stores(), country)
 
 
 def sale_gap_by_year(spark, source):
+    """The five years with the longest mean time between consecutive sales."""
     s = _star(spark, source)
     return reports.sale_gap_by_year(s.orders(), s.date_times())
 
 
 def sale_gap_by_year_notebook(spark, source):
+    """The same yearly gaps, written as 'HH hours, MM minutes, ...'."""
     s = _star(spark, source)
     return reports.sale_gap_by_year(s.orders(), s.date_times(), style="notebook")
 
@@ -138,11 +156,13 @@ def sale_gap_by_year_notebook(spark, source):
 
 
 def strip_strings(spark, source):
+    """User text fields with leading and trailing white space removed."""
     users = _x(spark, source).users()
     return users.select("index", *[text.strip(F.col(c)).alias(c) for c in USER_TEXT])
 
 
 def normalize_dates(spark, source):
+    """User birth and join dates parsed from free text."""
     users = _x(spark, source).users()
     return users.select(
         "index",
@@ -152,11 +172,13 @@ def normalize_dates(spark, source):
 
 
 def clean_phone(spark, source):
+    """User phone numbers rewritten by the five ordered rules (lossy by design)."""
     users = _x(spark, source).users()
     return users.select("index", text.clean_phone(F.col("phone_number")).alias("phone_number"))
 
 
 def clean_email(spark, source):
+    """User e-mail addresses with doubled at-signs repaired, and whether each is valid."""
     users = _x(spark, source).users()
     repaired = text.repair_email(F.col("email_address"))
     return users.select(
@@ -167,12 +189,14 @@ def clean_email(spark, source):
 
 
 def repair_country_code(spark, source):
+    """User country codes with GGB repaired for the United Kingdom, and whether each is valid."""
     users = _x(spark, source).users()
     code = text.repair_country_code(F.col("country_code"), F.col("country"))
     return users.select("index", code.alias("country_code"), text.length_is(code, 2).alias("valid"))
 
 
 def clean_card_number(spark, source):
+    """Card numbers of the card table reduced to their digits."""
     cards = _x(spark, source).cards()
     return cards.select(
         F.col("card_number").alias("card_number_raw"),
@@ -181,26 +205,31 @@ def clean_card_number(spark, source):
 
 
 def clean_staff_count(spark, source):
+    """Staff counts of fetched stores read from the digits of their text."""
     rec = _successful_records(spark, source)
     return rec.select("store_number", numbers.staff_count(F.col("staff_numbers")).alias("staff_numbers"))
 
 
 def parse_price(spark, source):
+    """Product prices parsed from text with an optional pound sign."""
     p = product_cells(_x(spark, source).products())
     return p.select("unnamed_0", numbers.parse_price(F.col("product_price")).alias("product_price"))
 
 
 def weight_to_grams(spark, source):
+    """Product weights converted to grams by the unit rules."""
     p = product_cells(_x(spark, source).products())
     return p.select("unnamed_0", numbers.weight_to_grams(F.col("weight")).alias("weight"))
 
 
 def weight_to_grams_multipack(spark, source):
+    """Product weights in grams, multiplying multipack counts."""
     p = product_cells(_x(spark, source).products())
     return p.select("unnamed_0", numbers.weight_to_grams(F.col("weight"), multipack=True).alias("weight"))
 
 
 def normalize_uuid(spark, source):
+    """User UUIDs validated and brought to lower-case 8-4-4-4-12 form."""
     users = _x(spark, source).users()
     return users.select("index", uuids.normalize_uuid(F.col("user_uuid")).alias("user_uuid"))
 
@@ -214,20 +243,24 @@ def _weight_classes(spark, source, limits_in):
 
 
 def weight_class(spark, source):
+    """Weight class of each product, limits read in grams."""
     return _weight_classes(spark, source, "g")
 
 
 def weight_class_kg(spark, source):
+    """Weight class of each product, limits read in kilograms."""
     return _weight_classes(spark, source, "kg")
 
 
 def merge_latitude(spark, source):
+    """Store latitude, filled from the stray lat field where missing."""
     rec = _successful_records(spark, source)
     merged = F.coalesce(numbers.read_decimal(F.col("latitude")), numbers.read_decimal(F.col("lat")))
     return rec.select("store_number", merged.alias("latitude"))
 
 
 def sentinel_to_null(spark, source):
+    """Store location fields with N/A placeholders made null."""
     rec = _successful_records(spark, source)
     cols = ["address", "locality", "longitude", "latitude"]
     return rec.select("store_number", *[text.sentinel_to_null(F.col(c)).alias(c) for c in cols])
@@ -237,6 +270,7 @@ def sentinel_to_null(spark, source):
 
 
 def check_length(spark, source):
+    """Name and country-code length checks of each user row."""
     users = _x(spark, source).users()
     code = text.repair_country_code(F.col("country_code"), F.col("country"))
     return users.select(
@@ -248,6 +282,7 @@ def check_length(spark, source):
 
 
 def check_range(spark, source):
+    """Month, year and day range checks of each sale-time entry."""
     d = _x(spark, source).date_entries()
     return d.select(
         "label",
@@ -258,16 +293,19 @@ def check_range(spark, source):
 
 
 def check_enum(spark, source):
+    """Time-period list check of each sale-time entry."""
     d = _x(spark, source).date_entries()
     return d.select("label", text.one_of(text.strip(F.col("time_period")), checks.TIME_PERIODS).alias("ok"))
 
 
 def check_expiry(spark, source):
+    """MM/YY expiry check of each card row."""
     cards = _x(spark, source).cards()
     return cards.select("expiry_date", checks.expiry_ok(F.col("expiry_date")).alias("ok"))
 
 
 def check_ean(spark, source):
+    """Digits-only EAN check of each product row."""
     p = product_cells(_x(spark, source).products())
     return p.select("unnamed_0", checks.ean_ok(F.col("EAN")).alias("ok"))
 
@@ -278,21 +316,25 @@ def _distinct_orders(spark, source) -> DataFrame:
 
 
 def check_card_length(spark, source):
+    """9-to-21-character card number check of each distinct order row."""
     o = _distinct_orders(spark, source)
     return o.select("level_0", checks.card_length_ok(F.col("card_number")).alias("ok"))
 
 
 def check_quantity(spark, source):
+    """Quantity check (null, or non-negative with two decimals) of each distinct order row."""
     o = _distinct_orders(spark, source)
     return o.select("level_0", numbers.quantity_ok(F.col("product_quantity")).alias("ok"))
 
 
 def check_time_of_day(spark, source):
+    """Clock time check of each sale-time entry (strict mode)."""
     d = _x(spark, source).date_entries()
     return d.select("label", dates.clock_time_ok(F.col("timestamp")).alias("ok"))
 
 
 def check_calendar_day(spark, source):
+    """Real calendar day check of each sale-time entry (strict mode)."""
     d = _x(spark, source).date_entries()
     return d.select(
         "label", dates.calendar_day_text_ok(F.col("year"), F.col("month"), F.col("day")).alias("ok")
@@ -300,6 +342,7 @@ def check_calendar_day(spark, source):
 
 
 def coerce_required(spark, source):
+    """Store index and coordinates read as numbers, with presence and readability flags."""
     rec = _successful_records(spark, source)
     index = numbers.read_integer(F.col("index"))
     lon = numbers.read_decimal(F.col("longitude"))
@@ -316,14 +359,17 @@ def coerce_required(spark, source):
 
 
 def validate_split(spark, source):
+    """Each user row's side (valid or rejected) and its failing fields."""
     return V.validate_split(C.USERS, _x(spark, source).users(), key="index")
 
 
 def contract_project(spark, source):
+    """Order rows projected onto the order contract's fields, unchanged."""
     return C.ORDERS.project(_x(spark, source).orders())
 
 
 def error_records(spark, source):
+    """One record per failing field of each rejected user row."""
     users = _x(spark, source).users()
     annotated = C.USERS.annotate(users)
     return C.USERS.error_records(annotated, list(users.columns))
@@ -340,10 +386,12 @@ def jdbc_scan(spark, source):
 
 
 def paged_table_scan(spark, source):
+    """Card rows of every document page, aligned to the card header."""
     return union_page_tables(_x(spark, source).cards(), CARD_HEADER)
 
 
 def rest_fanout_scan(spark, source):
+    """Each store's fetch outcome (attempts, ok) and record, from the response log."""
     fetched = replay_responses(_x(spark, source).store_responses())
     rec = parse_store_records(fetched)
     keep = [F.when(F.col("ok"), F.col(k)).alias(k) for k in STORE_KEYS]
@@ -371,17 +419,20 @@ def duplicate_order_lines(spark, source):
 
 
 def json_table_scan(spark, source):
+    """The sale-time document's entries, one row per label, every value as text."""
     entries = _x(spark, source).date_entries()
     return entries.select([F.col(c).cast("string").alias(c) for c in entries.columns])
 
 
 def table_overwrite(spark, source):
+    """Clean users written over dim_users and read back."""
     wh = _warehouse(spark, source, "table_overwrite")
     sinks.overwrite_table(clean_users(spark, source), wh.table("dim_users"))
     return spark.read.parquet(wh.table("dim_users"))
 
 
 def quarantine_sink(spark, source):
+    """Rejected raw user rows written to the reject folder as CSV and read back."""
     wh = _warehouse(spark, source, "quarantine_sink")
     users = _x(spark, source).users()
     annotated = C.USERS.annotate(users)
@@ -390,6 +441,7 @@ def quarantine_sink(spark, source):
 
 
 def process_dataset(spark, source):
+    """Users validated, quarantined and loaded in one pass; returns both counts."""
     wh = _warehouse(spark, source, "process_dataset")
     counts = jobs.load_users(spark, _x(spark, source).users(), wh)
     return jobs.counts_frame(spark, [counts])
@@ -399,6 +451,7 @@ def process_dataset(spark, source):
 
 
 def load_users(spark, source):
+    """Users job: read, validate, quarantine and load dim_users."""
     wh = _warehouse(spark, source, "load_users")
     raw = read_table(spark, f"{source.rstrip('/')}/legacy_users.parquet", schema=RAW_SCHEMAS["legacy_users"])
     jobs.load_users(spark, raw, wh)
@@ -406,24 +459,28 @@ def load_users(spark, source):
 
 
 def load_cards(spark, source):
+    """Cards job: gather page tables, validate and load dim_card_details."""
     wh = _warehouse(spark, source, "load_cards")
     jobs.load_cards(spark, paged_table_scan(spark, source), wh)
     return spark.read.parquet(wh.table("dim_card_details"))
 
 
 def load_stores(spark, source):
+    """Stores job: list fetch failures, validate and load dim_store_details."""
     wh = _warehouse(spark, source, "load_stores")
     jobs.load_stores(spark, _x(spark, source).store_responses(), wh)
     return spark.read.parquet(wh.table("dim_store_details"))
 
 
 def load_date_times(spark, source):
+    """Sale-time job: read entries, validate and load dim_date_times."""
     wh = _warehouse(spark, source, "load_date_times")
     jobs.load_date_times(spark, json_table_scan(spark, source), wh)
     return spark.read.parquet(wh.table("dim_date_times"))
 
 
 def load_orders(spark, source):
+    """Orders job: read the table whole, validate and load the fact table."""
     wh = _warehouse(spark, source, "load_orders")
     jobs.load_orders(spark, jdbc_scan(spark, source), wh)
     return spark.read.parquet(wh.table("orders_table"))
@@ -442,6 +499,7 @@ def _sources(spark, source) -> dict[str, DataFrame]:
 
 
 def build_star(spark, source):
+    """Whole load: six jobs, type conformance, key audits and views; counts per table."""
     wh = _warehouse(spark, source, "build_star")
     return jobs.build_star(spark, _sources(spark, source), wh)
 
@@ -450,12 +508,14 @@ def build_star(spark, source):
 
 
 def max_lengths(spark, source):
+    """Longest value of each text column of the store dimension."""
     stores = _star(spark, source).stores()
     cols = ["address", "lat", "locality", "store_code", "store_type", "country_code", "continent"]
     return conform.max_lengths(stores, cols)
 
 
 def conform_types(spark, source):
+    """Values of the clean order table that its warehouse types cannot hold, per column."""
     report, _ = conform.conform_types(spark, clean_orders(spark, source), conform.STAR_TARGETS["orders_table"])
     return report
 
@@ -473,26 +533,31 @@ def _star_tables(spark, source) -> dict[str, DataFrame]:
 
 
 def conform_star(spark, source):
+    """Warehouse types of all six star tables applied and written; values that do not fit."""
     wh = _warehouse(spark, source, "conform_star")
     return jobs.conform_star(spark, wh, _star_tables(spark, source))
 
 
 def primary_key_audit(spark, source):
+    """Dimension keys that are null or repeated."""
     pk, _ = jobs.audit_keys(_star_tables(spark, source))
     return pk
 
 
 def foreign_key_audit(spark, source):
+    """Fact keys with no match in their dimension."""
     _, fk = jobs.audit_keys(_star_tables(spark, source))
     return fk
 
 
 def card_key_mismatch(spark, source):
+    """Fact card numbers that match no card, split by whether digits-only matching would."""
     s = _star(spark, source)
     return integrity.card_key_mismatch(s.orders(), s.cards())
 
 
 def add_unknown_members(spark, source):
+    """Stores plus placeholders for fact store codes they lack (opt-in repair)."""
     s = _star(spark, source)
     return integrity.add_unknown_members(s.stores(), s.orders())
 
@@ -510,6 +575,7 @@ _DATASETS = (
 
 
 def reconcile_counts(spark, source):
+    """Per dataset: rows read, valid and rejected, and whether they balance."""
     x = _x(spark, source)
     parts = []
     for name, contract, raw in _DATASETS:
@@ -529,6 +595,7 @@ def reconcile_counts(spark, source):
 
 
 def reject_summary(spark, source):
+    """Rejected rows per dataset and failing field."""
     x = _x(spark, source)
     parts = []
     for name, contract, raw in _DATASETS:
