@@ -56,3 +56,42 @@ def test_read_integer_and_decimal(spark):
     got = apply(spark, numbers.read_decimal, ["-1.25", "3", "3.", "nan", "1e5", "1,5", " 2.5 "])
     assert got == [-1.25, 3.0, 3.0, None, None, None, 2.5]
     assert not any(isinstance(v, float) and math.isnan(v) for v in got if v is not None)
+
+
+def _grams_by_hand(text, multipack):
+    """Plain-Python statement of the gram conversion, for comparison."""
+    import re
+
+    if text is None or text in ("", "NULL", "null", "N/A", "n/a", "NA", "NaN", "nan", "None"):
+        return None
+    t = text.strip().lower()
+    factor = None
+    for unit, mult in (("ml", 1.0), ("kg", 1000.0), ("g", 1.0), ("oz", 28.3495)):
+        if unit in t:
+            factor = mult
+            break
+    if factor is None:
+        return None
+    if multipack:
+        m = re.fullmatch(r"([0-9]+(?:\.[0-9]+)?)\s*x\s*([0-9]+(?:\.[0-9]+)?)\s*(ml|kg|g|oz)", t)
+        if m:
+            return float(m.group(1)) * float(m.group(2)) * factor
+    number = re.sub(r"[^0-9.]", "", t)
+    if not re.fullmatch(r"[0-9]+\.?[0-9]*|\.[0-9]+", number):
+        return None
+    return float(number) * factor
+
+
+def test_gram_queries_match_a_plain_python_statement(spark, data_root):
+    import pandas as pd
+
+    from tillstar.plans import catalog
+
+    for scale in ("sf0.01", "odd"):
+        folder = f"{data_root}/{scale}"
+        raw = pd.read_parquet(f"{folder}/products_csv.parquet")
+        for multipack, query in ((False, catalog.weight_to_grams), (True, catalog.weight_to_grams_multipack)):
+            got = {r.unnamed_0: r.weight for r in query(spark, folder).collect()}
+            for key, text in zip(raw["unnamed_0"], raw["weight"]):
+                expected = _grams_by_hand(text, multipack)
+                assert got[int(key)] == expected, (text, multipack)
