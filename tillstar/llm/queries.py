@@ -7,10 +7,12 @@ digest of the operator's result for every document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import exact_dedup, line_dedup
+from tillstar.llm import bpe, exact_dedup, line_dedup, packing
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,3 +28,24 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when lines that five or more documents share stay in one of them."""
     out = line_dedup.drop_repeated_lines(documents(spark, folder))
     return out.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of each document, with digests of its ids and of the text they decode to."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    tokens = bpe.encode(documents(spark, folder), vocabulary)
+    digests = tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+    )
+    return bpe.decode(digests, vocabulary).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes when all are packed into sequences of 4096 tokens."""
+    return packing.pack_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
