@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import bpe, exact_dedup, line_dedup, packing
+from tillstar.llm import bpe, exact_dedup, line_dedup, packing, quality_rules
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +49,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes when all are packed into sequences of 4096 tokens."""
     return packing.pack_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
+
+
+def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document, and whether the quality rules keep it."""
+    docs = documents(spark, folder)
+    verdict = quality_rules.rejected_by(docs, quality_rules.style_rules(F.col("text")))
+    measured = quality_rules.measure(docs)
+    failed = quality_rules.is_short(F.col("n_words")) | quality_rules.is_repetitive(F.col("n_words"), F.col("n_repeat_words"))
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        F.when(failed, F.lit(False)).otherwise(verdict.isNull()).alias("kept"),
+    )
