@@ -77,15 +77,19 @@ def is_repetitive(n_words: Column, n_repeat_words: Column) -> Column:
 
 
 def style_rules(text: Column) -> dict[str, Column]:
-    """Rules on symbols, capitals and lines; each is true for the texts that it rejects."""
+    """Rules on symbols, capitals and lines; each is true for the texts that it rejects.
+
+    Spaces stand for words here, since counting them is much cheaper.
+    """
     text = F.coalesce(text, F.lit(""))
-    gaps = F.regexp_count(text, F.lit(_SPACES)) + 1
-    letters = F.regexp_count(text, F.lit(r"\p{L}"))
+    size = F.char_length(text)
+    spaces = size - F.char_length(F.replace(text, F.lit(" "), F.lit(""))) + 1
     return {
-        "symbols": F.regexp_count(text, F.lit(SYMBOLS)) > 0.25 * gaps,
-        "exclamations": F.regexp_count(text, F.lit("!!")) > 0.25 * gaps,
-        "capitals": F.regexp_count(text, F.lit(r"\p{Lu}")) > 0.6 * letters,
-        "few letters": letters < 0.4 * F.char_length(F.regexp_replace(text, _SPACES, "")),
+        "symbols": F.regexp_count(text, F.lit(SYMBOLS)) > 0.25 * spaces,
+        "exclamations": F.regexp_count(text, F.lit("!!")) > 0.25 * spaces,
+        "capitals": F.regexp_count(text, F.lit(r"\p{Lu}{3,}")) > 0.5 * spaces,
+        "digits": F.regexp_count(text, F.lit(r"[0-9]")) > 0.3 * size,
+        "few spaces": size > 40 * spaces,
         "repeated lines": repeated_lines(text) > 0.5 * F.size(F.split(text, "\n")),
     }
 
