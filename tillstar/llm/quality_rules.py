@@ -38,28 +38,34 @@ def repeated_lines(text: Column) -> Column:
     return F.size(lines) - F.size(F.array_distinct(lines))
 
 
-def window_order(tokens: Column) -> Column:
-    """Hash and start of each three-word window, sorted so that equal windows lie side by side."""
-    starts = F.when(F.size(tokens) >= 3, F.sequence(F.lit(0), F.size(tokens) - 3)).otherwise(F.array().cast("array<int>"))
-    return F.sort_array(F.transform(starts, lambda i: F.struct(
-        F.xxhash64(F.get(tokens, i), F.get(tokens, i + 1), F.get(tokens, i + 2)).alias("hash"), i.alias("start"))))
+def window_hashes(tokens: Column) -> Column:
+    """A hash for each three-word window, by its start."""
+    n = F.greatest(F.size(tokens) - 2, F.lit(0))
+    windows = F.arrays_zip(F.slice(tokens, 1, n), F.slice(tokens, 2, n), F.slice(tokens, 3, n))
+    return F.transform(windows, lambda w: F.xxhash64(w))
 
 
-def words_in_repeats(windows: Column) -> Column:
-    """Number of words that lie in a window found twice or more, given :func:`window_order`."""
-    twice = F.filter(windows, lambda w, i: (w["hash"] == F.get(windows, i - 1)["hash"]) | (w["hash"] == F.get(windows, i + 1)["hash"]))
+def words_in_repeats(hashes: Column) -> Column:
+    """Number of words that lie in a window found twice or more, given :func:`window_hashes`.
+
+    Most texts repeat no window, and for them the count ends at that.
+    """
+    order = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("start"))))
+    twice = once(order, lambda o: F.filter(
+        o, lambda w, i: (w["hash"] == F.get(o, i - 1)["hash"]) | (w["hash"] == F.get(o, i + 1)["hash"])))
     starts = F.sort_array(F.transform(twice, lambda w: w["start"]))
-    return F.aggregate(
+    covered = F.aggregate(
         starts, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
         lambda seen, start: F.struct((seen["n"] + F.least(F.lit(3), start - seen["last"])).alias("n"), start.alias("last")),
         lambda seen: seen["n"],
     )
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(covered)
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of each row with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    counted = docs.select("doc_id", "text", words(text).alias("_words")).withColumn("_windows", window_order(F.col("_words")))
+    counted = docs.select("doc_id", "text", words(text).alias("_words")).withColumn("_windows", window_hashes(F.col("_words")))
     found = {
         "n_words": F.size("_words"), "word_chars": F.char_length(F.array_join("_words", "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)), "n_dup_lines": repeated_lines(text),
@@ -99,7 +105,7 @@ def base_rules(text: Column) -> dict[str, Column]:
     tokens = words(F.coalesce(text, F.lit("")))
     return {
         "short": is_short(F.size(tokens)),
-        "repetitive": once(tokens, lambda w: is_repetitive(F.size(w), once(window_order(w), words_in_repeats))),
+        "repetitive": once(tokens, lambda w: is_repetitive(F.size(w), once(window_hashes(w), words_in_repeats))),
     }
 
 
