@@ -129,3 +129,16 @@ def may_contain(df: DataFrame, words: np.ndarray, key: Column) -> Column:
         return pd.Series(contains(held.value, keys.to_numpy()))
 
     return test(key)
+
+
+def join_few(docs: DataFrame, found: DataFrame, bits: int = DEFAULT_BITS) -> DataFrame:
+    """``docs`` left-joined with ``found`` on ``doc_id``, which ``found`` holds once each.
+
+    Only documents that ``found`` may hold are shuffled; the others pass
+    straight through with nulls. Reads ``found`` twice.
+    """
+    key = F.xxhash64("doc_id")
+    marked = docs.withColumn("_found", may_contain(docs, seen(found.select(key), bits), key))
+    others = [F.lit(None).cast(f.dataType).alias(f.name) for f in found.schema if f.name != "doc_id"]
+    through = marked.filter("not _found").drop("_found").select("*", *others)
+    return through.unionByName(marked.filter("_found").drop("_found").join(found, "doc_id", "left"))

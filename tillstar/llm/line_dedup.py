@@ -105,9 +105,5 @@ def drop_repeated_lines(
         suspects.join(boilerplate, "line").filter("doc_id <> keeper")
         .groupBy("doc_id").agg(F.collect_set("line").alias("drop")), "drops",
     )
-    losing = bloom.seen(drops.select(F.xxhash64("doc_id")), filter_bits)
-    marked = docs.withColumn("losing", bloom.may_contain(docs, losing, F.xxhash64("doc_id")))
-    untouched = marked.filter("not losing").select("doc_id", "text", F.lit(None).cast("array<binary>").alias("drop"))
-    joined = marked.filter("losing").join(drops, "doc_id", "left").select("doc_id", "text", "drop")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_lines long, n_dropped long"
-    return untouched.unionByName(joined).mapInArrow(_rewrite(min_length), schema)
+    return bloom.join_few(docs, drops, filter_bits).select("doc_id", "text", "drop").mapInArrow(_rewrite(min_length), schema)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import bpe, exact_dedup, line_dedup, packing, quality_rules
+from tillstar.llm import bpe, exact_dedup, line_dedup, packing, quality_rules, substring_dedup
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +61,9 @@ def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         F.when(failed, F.lit(False)).otherwise(verdict.isNull()).alias("kept"),
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages of 20 or more words stay only where they occur first."""
+    out = substring_dedup.drop_repeated_passages(documents(spark, folder))
+    return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
