@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import bpe, exact_dedup, line_dedup, packing, quality_rules, substring_dedup
+from tillstar.llm import bpe, exact_dedup, line_dedup, packing, quality_rules, substring_dedup, suffix_dedup
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +67,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when passages of 20 or more words stay only where they occur first."""
     out = substring_dedup.drop_repeated_passages(documents(spark, folder))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every 400-byte string that occurs twice is removed."""
+    out = suffix_dedup.drop_repeated_strings(documents(spark, folder))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
