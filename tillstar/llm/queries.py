@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import bpe, exact_dedup, line_dedup, packing, quality_rules, substring_dedup, suffix_dedup
+from tillstar.llm import bpe, exact_dedup, language_id, line_dedup, packing, quality_net, quality_rules, substring_dedup, suffix_dedup
+from tillstar.llm.learning import held_out
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +74,17 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every 400-byte string that occurs twice is removed."""
     out = suffix_dedup.drop_repeated_strings(documents(spark, folder))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from those that name theirs."""
+    found = language_id.identify(documents(spark, folder))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one, learned from the table ``labels``."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    found = quality_net.score(documents(spark, folder), labels)
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
