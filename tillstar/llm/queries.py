@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import bpe, exact_dedup, language_id, line_dedup, packing, quality_net, quality_rules, substring_dedup, suffix_dedup
+from tillstar.llm import bpe, exact_dedup, language_id, line_dedup, ngram_join, packing, quality_net, quality_rules, substring_dedup, suffix_dedup
 from tillstar.llm.learning import held_out
 
 
@@ -88,3 +88,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     found = quality_net.score(documents(spark, folder), labels)
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return ngram_join.near_duplicates(documents(spark, folder))

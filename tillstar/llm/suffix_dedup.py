@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillstar.llm import bloom
 from tillstar.llm.hashing import BYTE_VALUE, Prefix, counts_to_bounds, mix, ranges, text_blocks
@@ -181,30 +182,42 @@ def repeated_strings(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) ->
     )
 
 
+def _remaining(data: bytes, spans: pa.Scalar) -> tuple[bytes, int]:
+    """The bytes outside all spans, and how many separate runs are gone."""
+    if not spans.is_valid or not data:
+        return data, 0
+    start, stop = (spans.values.field(i).to_numpy() for i in (0, 1))
+    change = np.zeros(len(data) + 1, np.int32)
+    np.add.at(change, start, 1)
+    np.add.at(change, stop, -1)
+    gone = np.cumsum(change)[:-1] > 0
+    runs = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
+    return np.frombuffer(data, np.uint8)[~gone].tobytes(), runs
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept, sizes, removed, runs = [], [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans")):
-            data = text.as_py().encode()
-            sizes.append(len(data))
-            n = 0
-            if spans.is_valid:
-                start, stop = (spans.values.field(i).to_numpy() for i in (0, 1))
-                change = np.zeros(len(data) + 1, np.int32)
-                np.add.at(change, start, 1)
-                np.add.at(change, stop, -1)
-                gone = np.cumsum(change)[:-1] > 0
-                n = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-                data = np.frombuffer(data, np.uint8)[~gone].tobytes()
-            kept.append(data)
-            runs.append(n)
-            removed.append(sizes[-1] - len(data))
+        data = [text.as_py().encode() for text in batch.column("text")]
+        kept, runs = zip(*map(_remaining, data, batch.column("spans"))) if data else ((), ())
+        sizes = np.array([len(d) for d in data], np.int64)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "kept": pa.array(kept, pa.binary()), "n_bytes": pa.array(sizes, pa.int64()),
-            "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()),
+            "doc_id": batch.column("doc_id"), "row": batch.column("row"), "kept": pa.array(kept, pa.binary()), "n_bytes": sizes,
+            "n_removed": sizes - np.array([len(k) for k in kept], np.int64), "n_spans": pa.array(runs, pa.int64()),
         })
 
 
+def _without_repeats(docs: DataFrame, filter_bits: int) -> DataFrame:
+    """``doc_id``, all other columns but ``text`` as ``row``, and what is kept and removed."""
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")])
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), others.alias("row"))
+    found = repeated_strings(docs.select("doc_id", "text").filter("doc_id is not null"), filter_bits)
+    spans = stored(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
+    joined = bloom.join_few(docs, spans, filter_bits).select("doc_id", "text", "row", "spans")
+    numbers = ("kept binary", "n_bytes long", "n_removed long", "n_spans long")
+    schema = StructType([*docs.select("doc_id", "row").schema, *StructType.fromDDL(", ".join(numbers))])
+    return joined.mapInArrow(_cut, schema)
+
+
 def drop_repeated_strings(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> DataFrame:
     """``doc_id``, the ``kept`` bytes, ``n_bytes`` before, ``n_removed`` and ``n_spans`` for every row of ``docs``.
 
@@ -213,9 +226,21 @@ def drop_repeated_strings(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS
     share one lose the same bytes, so give rows ids of their own. The kept bytes
     need not be valid UTF-8, since strings may begin within a character.
     """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = repeated_strings(docs.filter("doc_id is not null"), filter_bits)
-    spans = stored(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "spans")
-    joined = bloom.join_few(docs, spans, filter_bits).select("doc_id", "text", "spans")
-    return joined.mapInArrow(_cut, f"doc_id {id_type}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return _without_repeats(docs.select("doc_id", "text"), filter_bits).drop("row")
+
+
+def clean_texts(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> DataFrame:
+    """``docs`` with repeated strings removed from ``text``, all other columns as they were.
+
+    What is left of a character that a string cut through goes as well.
+    """
+
+    def text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.array([k.as_py().decode("utf-8", "ignore") for k in batch.column("kept")], pa.string())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "row": batch.column("row"), "text": texts})
+
+    cleaned = _without_repeats(docs, filter_bits).select("doc_id", "row", "kept")
+    schema = StructType([*cleaned.select("doc_id", "row").schema, StructField("text", StringType())])
+    own = ("doc_id", "text")
+    return cleaned.mapInArrow(text, schema).select(*[F.col(c) if c in own else F.col(f"row.`{c}`") for c in docs.columns])
