@@ -8,8 +8,9 @@ document's connected component, which needs no list of all linked pairs:
    their first fifth ("prefix"). Shingles that many documents hold come last in
    that order, so hardly any prefix holds one.
 2. Sets that share a prefix shingle are compared by a histogram that bounds
-   their intersection from above; most meet by chance and go.
-3. The rest are joined by T-occurrence search: a set's inverted lists are
+   their intersection from above; most meet by chance and go. What remains falls
+   into families, so that each set is sent on once, not once for each shingle.
+3. Each family is joined by T-occurrence search: a set's inverted lists are
    ordered by length, the short ones are merged into candidates, and the
    longest are either probed for the candidates by binary search or merged
    too, whichever reads less. A pair that is already connected isn't counted.
@@ -38,8 +39,8 @@ FREQUENT = 100
 BINS = 64
 #: Sets larger than this are not compared by histogram, whose bins hold a byte each.
 HISTOGRAM_SIZE = 4096
-#: Sets that meet in one task; larger groups are compared part by part.
-PART = 2048
+#: Sets of a family that meet in one task, twice over; larger families are compared part by part.
+PART = 4096
 _U = np.uint64
 
 
@@ -143,7 +144,7 @@ def _enough(overlap: np.ndarray, size: np.ndarray, others: np.ndarray) -> np.nda
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets that may be similar to another one with the same prefix shingle, and a number for all that met."""
+    """Sets that may be similar to another one with the same prefix shingle, each beside the first of them."""
     for table in _groups(batches, "shingle"):
         key, size = table["shingle"].to_numpy(), table["size"].to_numpy().astype(np.int64)
         number = table["set"].to_numpy()
@@ -163,12 +164,10 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 near = part[_enough(np.minimum(bound, np.minimum(size[part], size[other])), size[part], size[other])]
                 met[near] = met[near + distance] = True
             distance += 1
-        group = np.repeat(np.arange(len(start)), stop - start)[met]
+        group, number = np.repeat(np.arange(len(start)), stop - start)[met], number[met]
         if len(group):
-            # Groups with the same members get the same number, and become one.
-            total = np.zeros(len(start), _U)
-            np.add.at(total, group, mix(number[met].view(_U)))
-            yield pa.RecordBatch.from_pydict({"meeting": mix(total)[group].view(np.int64), "set": number[met]})
+            first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+            yield pa.RecordBatch.from_pydict({"a": np.repeat(number[first], np.diff(np.append(first, len(group)))), "b": number})
 
 
 def _chosen_sets(wanted):
@@ -247,6 +246,15 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"a": number[a], "b": number[b]})
 
 
+def _parts(families: DataFrame) -> DataFrame:
+    """``set`` and ``meeting``: every two sets of a family share a meeting, and none has over about 2 * ``PART`` sets."""
+    parts = families.groupBy("root").agg(F.floor(F.count(F.lit(1)) / PART + 1).alias("parts"))
+    own = F.pmod(F.xxhash64("node"), F.col("parts"))
+    pairs = families.join(parts, "root").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return stored(pairs.select(
+        F.col("node").alias("set"), F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")), "meetings")
+
+
 def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
@@ -266,11 +274,11 @@ def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> D
         texts.mapInArrow(_prefixes(frequent, repeated), "shingle long, set long, size int, histogram binary")
         .groupBy("shingle", "set").agg(F.first("size").alias("size"), F.first("histogram").alias("histogram"))
     )
-    met = prefixes.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_met, "meeting long, set long")
-    met = stored(met.distinct(), "meetings")
-    wanted = sc.broadcast(bloom.seen(met.select("set"), filter_bits))
+    met = prefixes.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_met, "a long, b long")
+    members = _parts(connected_components(met))
+    wanted = sc.broadcast(bloom.seen(members.select("set").distinct(), filter_bits))
     sets = texts.mapInArrow(_chosen_sets(wanted), "set long, shingles binary").groupBy("set").agg(F.first("shingles").alias("shingles"))
-    groups = met.join(sets, "set").repartition("meeting").sortWithinPartitions("meeting")
+    groups = members.join(sets, "set").repartition("meeting").sortWithinPartitions("meeting")
     roots = connected_components(groups.mapInArrow(_links, "a long, b long"))
 
     own = stored(docs.mapInArrow(_sets, f"doc_id {id_type}, n_shingles long, set long"), "sets")

@@ -26,5 +26,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     later steps that read the frame more than once from computing it again.
     """
     path = f"{shared_root(df.sparkSession)}/tillstar-llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
