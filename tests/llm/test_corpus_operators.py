@@ -195,7 +195,9 @@ def test_sequences_hold_every_piece_without_gaps(docs, texts):
             assert offset == filled
             filled += length
         assert filled <= 1024
-    assert len(sequences) <= -(-sum(lengths.values()) // 1024) + 1
+    plain = packing.Packing([length for *_, length in expected], 1024)
+    plain.best_fit(sorted(range(len(expected)), key=plain.lengths.__getitem__, reverse=True))
+    assert len(sequences) <= len(plain.bins)
 
 
 def test_evolution_improves_on_best_fit():
