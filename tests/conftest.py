@@ -11,7 +11,10 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 from pyspark.sql import SparkSession
 
@@ -54,20 +57,6 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def one_column(spark, values, dtype="string"):
-    """A one-column frame ``v`` with the given values (None for null)."""
-    return spark.createDataFrame([(v,) for v in values], f"v {dtype}")
-
-
-def apply(spark, fn, values, dtype="string"):
-    """``fn`` applied to each value, in input order."""
-    df = one_column(spark, values, dtype)
-    from pyspark.sql import functions as F
-
-    rows = df.select(fn(F.col("v")).alias("r")).collect()
-    return [r["r"] for r in rows]
-
-
 @pytest.fixture(scope="module")
 def spark_session_for_hypothesis(spark):
     return spark

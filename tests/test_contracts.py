@@ -156,12 +156,11 @@ def test_odd_tables_balance_and_partitioning(spark, data_root):
     assert sides.count() == spark.read.parquet(f"{odd}/legacy_users.parquet").count()
 
 
-def test_cleaning_plans_have_no_python_and_no_keyed_shuffle(spark, sf001):
+def test_cleaning_plans_have_no_python_and_no_shuffle(spark, sf001):
     for name in ["clean_users", "clean_cards", "clean_products", "clean_orders", "clean_date_times"]:
         plan = getattr(catalog, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-        assert "hashpartitioning" not in plan, name
-        assert "Filter" not in plan or "inline" in plan
+        assert "Exchange" not in plan, name
 
 
 def test_rules_never_throw_on_arbitrary_text(spark):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import apply
+from column_cases import apply
 from pyspark.sql import functions as F
 
 from tillstar.functions import dates, uuids

@@ -29,7 +29,7 @@ def test_csv_round_trip_keeps_text_and_maps_missing_tokens(spark, scratch):
     ]
     df = spark.createDataFrame(rows, schema)
     write_csv(df, f"{scratch}/p", header_names=["Unnamed: 0"] + df.columns[1:])
-    back = {r["unnamed_0"]: r for r in read_csv(spark, f"{scratch}/p", schema).collect()}
+    back = {r["unnamed_0"]: r for r in read_csv(spark, f"{scratch}/p", schema, multi_line=True).collect()}
     assert back[0]["product_name"] == ' Padded, "quoted"\nname '
     assert all(back[1][c] is None for c in df.columns[1:])
     assert back[2]["category"] == "\tcat\t" and back[2]["product_name"] is None

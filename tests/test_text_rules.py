@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import apply
+from column_cases import apply
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

@@ -15,7 +15,7 @@ def _unwrapped(t: Column) -> Column:
     """Text without an ``urn:uuid:`` prefix or one pair of surrounding braces."""
     braced = t.startswith("{") & t.endswith("}") & (F.length(t) >= 2)
     return (
-        F.when(t.startswith("urn:uuid:"), F.substr(t, F.lit(10)))
+        F.when(F.lower(F.substr(t, F.lit(1), F.lit(9))) == "urn:uuid:", F.substr(t, F.lit(10)))
         .when(braced, F.substr(t, F.lit(2), F.length(t) - 2))
         .otherwise(t)
     )

@@ -160,7 +160,7 @@ def store_contract(lenient: bool = False) -> Contract:
         v = numbers.read_decimal(raw)
         if lenient:
             merged = F.coalesce(v, numbers.read_decimal(r["lat"]))
-            return Outcome(merged, raw.isNull() | v.isNotNull())
+            return Outcome(merged, raw.isNull() | merged.isNotNull())
         return Outcome(v, _present(v))
 
     def country_code(r: RawRow) -> Outcome:

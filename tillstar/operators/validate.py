@@ -15,7 +15,7 @@ raw rows and per-field error records are three projections of that frame.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,12 +28,6 @@ VALID = "__valid"
 
 _NUMERIC_RAW = ("long", "int", "bigint", "integer", "double")
 
-# Annotation columns per (contract, input schema). Column expressions are
-# unresolved trees that any frame with that schema can reuse, so a contract's
-# rules are built once per session instead of once per query.
-_ANNOTATIONS: dict[tuple, list[Column]] = {}
-_VALID_ROWS: dict[int, Column] = {}
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -71,6 +65,10 @@ class Contract:
     dataset: str
     fields: tuple[Field, ...]
     row_id: str | None = None
+    #: Annotation columns by input schema. Column expressions are unresolved
+    #: trees that any frame with that schema can reuse, so the rules are built
+    #: once per contract instead of once per query.
+    _built: dict[tuple, list[Column]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @property
     def names(self) -> list[str]:
@@ -112,8 +110,8 @@ class Contract:
 
     def annotate(self, df: DataFrame) -> DataFrame:
         """Input columns plus cleaned values, per-field flags and the row verdict."""
-        key = (id(self), tuple((f.name, f.dataType.simpleString()) for f in df.schema.fields))
-        columns = _ANNOTATIONS.get(key)
+        key = tuple((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+        columns = self._built.get(key)
         if columns is None:
             row = self.raw_row(df)
             outcomes = {f.name: f.rule(row) for f in self.fields}
@@ -122,7 +120,7 @@ class Contract:
             flags = [ok.alias(OK + f.name) for ok, f in zip(oks, self.fields)]
             verdict = reduce(lambda a, b: a & b, oks).alias(VALID)
             columns = [*[F.col(_quote(c)) for c in df.columns], *values, *flags, verdict]
-            _ANNOTATIONS[key] = columns
+            self._built[key] = columns
         return df.select(*columns)
 
     def fingerprint(self, df: DataFrame) -> str:
@@ -135,8 +133,8 @@ class Contract:
         import hashlib
 
         self.annotate(df)
-        key = (id(self), tuple((f.name, f.dataType.simpleString()) for f in df.schema.fields))
-        text = "|".join(str(c) for c in _ANNOTATIONS[key])
+        key = tuple((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+        text = "|".join(str(c) for c in self._built[key])
         return hashlib.sha1(text.encode()).hexdigest()[:12]
 
     # -- projections of an annotated frame ------------------------------------
@@ -151,11 +149,8 @@ class Contract:
         from a single projection in which shared rule parts are computed
         once.
         """
-        column = _VALID_ROWS.get(id(self))
-        if column is None:
-            values = F.struct(*[F.col(VALUE + f.name).alias(f.name) for f in self.fields])
-            column = _VALID_ROWS[id(self)] = F.inline(F.when(F.col(VALID), F.array(values)))
-        return annotated.select(column)
+        values = F.struct(*[F.col(VALUE + f.name).alias(f.name) for f in self.fields])
+        return annotated.select(F.inline(F.when(F.col(VALID), F.array(values))))
 
     def rejected_rows(self, annotated: DataFrame, raw_columns: list[str]) -> DataFrame:
         """The original raw rows that fail at least one field, unchanged."""

@@ -20,6 +20,7 @@ from tillstar.operators import conform, integrity
 from tillstar.operators import contracts as C
 from tillstar.operators import validate as V
 from tillstar.plans import jobs, reports, star
+from tillstar.plans.lateness import late_entries
 from tillstar.plans.star import Star, product_cells, store_records, with_weight_class
 from tillstar.session import warehouse_root
 from tillstar.sources import sinks
@@ -437,7 +438,7 @@ def quarantine_sink(spark, source):
     users = _x(spark, source).users()
     annotated = C.USERS.annotate(users)
     sinks.write_quarantine(C.USERS.rejected_rows(annotated, list(users.columns)), wh.rejects("users"))
-    return read_csv(spark, wh.rejects("users"), RAW_SCHEMAS["legacy_users"], missing=())
+    return read_csv(spark, wh.rejects("users"), RAW_SCHEMAS["legacy_users"], missing=(), multi_line=True)
 
 
 def process_dataset(spark, source):
@@ -540,14 +541,12 @@ def conform_star(spark, source):
 
 def primary_key_audit(spark, source):
     """Dimension keys that are null or repeated."""
-    pk, _ = jobs.audit_keys(_star_tables(spark, source))
-    return pk
+    return jobs.audit_primary_keys(_star_tables(spark, source))
 
 
 def foreign_key_audit(spark, source):
     """Fact keys with no match in their dimension."""
-    _, fk = jobs.audit_keys(_star_tables(spark, source))
-    return fk
+    return jobs.audit_foreign_keys(_star_tables(spark, source))
 
 
 def card_key_mismatch(spark, source):
@@ -636,3 +635,34 @@ def stream_clean_orders(spark, source):
 def stream_clean_date_times(spark, source):
     """Sale-time entries validated as a file stream; returns the valid sink."""
     return _stream_job(spark, source, "stream_clean_date_times", C.DATE_TIMES, "date_details")
+
+
+# -- late entries and tables without rules of their own -------------------------------
+
+
+def late_sale_entries(spark, source):
+    """Sale-time entries stamped earlier than the entry before them, with how late they are."""
+    path = f"{warehouse_root(spark, source, 'late_sale_entries')}/ordered"
+    return late_entries(_x(spark, source).date_entries(), path)
+
+
+PURCHASES = V.Contract("purchases", (
+    V.Field("o_orderkey", "long", lambda r: V.Outcome(r["o_orderkey"], r["o_orderkey"].isNotNull()), "order key is required", "long"),
+    V.Field("o_custkey", "long", lambda r: V.Outcome(r["o_custkey"], r["o_custkey"].isNotNull()), "customer key is required", "long"),
+    V.Field("o_orderstatus", "string", lambda r: V.Outcome(s := text.strip(r["o_orderstatus"]), s.isin("O", "F", "P")), "status must be O, F or P"),
+    V.Field("o_totalprice", "double", lambda r: V.Outcome(p := r["o_totalprice"].cast("double"), (p > 0) & (p < float("inf"))), "price must be above 0", "double"),
+    V.Field("o_orderdate", "date", lambda r: V.Outcome(r["o_orderdate"].cast("date"), r["o_orderdate"].isNotNull()), "order date is required", "date"),
+    V.Field(
+        "o_orderpriority", "string",
+        lambda r: V.Outcome(p := text.strip(r["o_orderpriority"]), p.isNotNull() & ~(
+            (p == "4-NOT SPECIFIED") & F.coalesce(text.strip(r["o_orderstatus"]) == "O", F.lit(False)))),
+        "open orders need a priority",
+    ),
+), row_id="o_orderkey")
+
+
+def custom_contract(spark, source, table="orders", contract=PURCHASES):
+    """Load any table by a contract of the caller's, and tell each row's side and failing fields."""
+    raw = spark.read.parquet(f"{source.rstrip('/')}/{table}.parquet")
+    jobs.process_dataset(spark, contract, raw, _warehouse(spark, source, "custom_contract"), table)
+    return V.validate_split(contract, raw, key=contract.row_id)

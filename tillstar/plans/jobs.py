@@ -12,6 +12,7 @@ rerun, also after a stop part-way, replaces partial output whole.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from tillstar.operators import contracts as C
 from tillstar.operators.conform import STAR_TARGETS, conform_types
 from tillstar.operators.integrity import foreign_key_audit, primary_key_audit
-from tillstar.operators.validate import VALID, Contract
+from tillstar.operators.validate import VALID, VALUE, Contract
 from tillstar.plans.star import store_records, with_weight_class
 from tillstar.sources import sinks
 from tillstar.sources.rest import replay_responses
@@ -81,20 +82,28 @@ def process_dataset(
     raw_columns = list(raw.columns)
     annotated = contract.annotate(raw)
     seen = Observation(f"{dataset}_{table}_counts")
-    staged_path = warehouse.staging(dataset)
+    # A folder of this run's own, so that it may be deleted after the load.
+    staged_path = f"{warehouse.staging(dataset)}/{uuid.uuid4().hex}"
+    # Raw values are only needed of rejected rows, cleaned ones only of valid rows.
+    kept = [
+        F.when(F.col(VALID) == f.name.startswith(VALUE), F.col(f"`{f.name}`")).alias(f.name)
+        if f.name in raw_columns or f.name.startswith(VALUE) else F.col(f.name)
+        for f in annotated.schema
+    ]
+    staged_schema = annotated.select(*kept).schema.add(SIDE, "string")
     (
         annotated.observe(
             seen,
             F.count(F.lit(1)).alias("input_rows"),
             F.sum(F.col(VALID).cast("long")).alias("valid_rows"),
         )
-        .withColumn(SIDE, F.when(F.col(VALID), F.lit("valid")).otherwise(F.lit("rejected")))
+        .select(*kept, F.when(F.col(VALID), F.lit("valid")).otherwise(F.lit("rejected")).alias(SIDE))
         .write.mode("overwrite")
         .partitionBy(SIDE)
         .parquet(staged_path)
     )
     counts = seen.get
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.schema(staged_schema).parquet(staged_path)
     valid = contract.valid_rows(staged.where(F.col(SIDE) == "valid"))
     if finish is not None:
         valid = finish(valid)
@@ -102,6 +111,7 @@ def process_dataset(
     rejected_part = staged.where(F.col(SIDE) == "rejected")
     sinks.write_quarantine(contract.rejected_rows(rejected_part, raw_columns), warehouse.rejects(dataset))
     sinks.write_records(contract.error_records(rejected_part, raw_columns), warehouse.errors(dataset))
+    sinks.delete_own(spark, staged_path)
     input_rows = int(counts.get("input_rows") or 0)
     valid_rows = int(counts.get("valid_rows") or 0)
     return DatasetCounts(dataset, table, input_rows, valid_rows, input_rows - valid_rows)
@@ -132,7 +142,12 @@ def load_cards(spark: SparkSession, page_rows: DataFrame, warehouse: Warehouse)
 
 
 def load_stores(spark: SparkSession, responses: DataFrame, warehouse: Warehouse) -> DatasetCounts:
-    """Stores: list fetch failures, then validate each store's latest successful record."""
+    """Stores: list fetch failures, then validate each store's latest successful record.
+
+    ``responses`` is a log of requests, or the result of a live fetch.
+    """
+    if "attempt" not in responses.columns:
+        responses = responses.withColumnRenamed("attempts", "attempt")
     failures = replay_responses(responses).where(~F.col("ok")).select("store_number", "attempts")
     sinks.write_records(failures, warehouse.audit("store_fetch_failures"))
     return process_dataset(spark, C.STORES_LENIENT, store_records(responses), warehouse, "dim_store_details")
@@ -183,14 +198,15 @@ def conform_star(spark: SparkSession, warehouse: Warehouse, tables: dict[str, Da
     return out
 
 
-def audit_keys(star: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Primary key findings of the five dimensions and foreign key orphans of the fact."""
-    pk = primary_key_audit([(name, key, star[name]) for name, key in STAR_KEYS.items()])
-    fk = foreign_key_audit(
-        star["orders_table"],
-        [(col, dim, star[dim], STAR_KEYS[dim]) for col, dim in FACT_LINKS],
-    )
-    return pk, fk
+def audit_primary_keys(star: dict[str, DataFrame]) -> DataFrame:
+    """Null and repeated keys of the five dimensions."""
+    return primary_key_audit([(name, key, star[name]) for name, key in STAR_KEYS.items()])
+
+
+def audit_foreign_keys(star: dict[str, DataFrame]) -> DataFrame:
+    """Keys of the fact that its dimensions lack."""
+    links = [(col, dim, star[dim], STAR_KEYS[dim]) for col, dim in FACT_LINKS]
+    return foreign_key_audit(star["orders_table"], links)
 
 
 BUILD_SCHEMA = T.StructType(
@@ -227,9 +243,8 @@ def build_star(
     loaded = {name: spark.read.parquet(warehouse.table(name)) for name in STAR_TABLES}
     report = conform_star(spark, warehouse, loaded)
     sinks.write_records(report, warehouse.audit("conform_report"))
-    pk, fk = audit_keys(loaded)
-    sinks.write_records(pk, warehouse.audit("primary_keys"))
-    sinks.write_records(fk, warehouse.audit("foreign_keys"))
+    sinks.write_records(audit_primary_keys(loaded), warehouse.audit("primary_keys"))
+    sinks.write_records(audit_foreign_keys(loaded), warehouse.audit("foreign_keys"))
     for name in STAR_TABLES:
         spark.read.parquet(warehouse.conformed(name)).createOrReplaceTempView(name)
     rows = [(c.table, c.input_rows, c.valid_rows, c.rejected_rows) for c in counts]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import calendar_day_ok, clock_seconds
 
-MONEY = "decimal(18,2)"
+MONEY = "decimal(30,2)"
 SALES = "decimal(38,4)"
 
 

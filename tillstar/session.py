@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +28,9 @@ def warehouse_root(spark: SparkSession, source: str, job: str) -> str:
     different sources never overwrite each other.
     """
     root = spark.conf.get(WAREHOUSE_KEY, None) or f"{shared_dir(spark)}/tillstar"
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    tag = hashlib.sha1(full.encode()).hexdigest()[:12]
     return f"{root.rstrip('/')}/{tag}/{job}"
 
 

@@ -26,9 +26,9 @@ def read_table(
 ) -> DataFrame:
     """Read ``table`` whole, every column as stored.
 
-    With ``url`` the table is read over JDBC; when ``partition_column`` is
-    given its bounds are taken from the table itself and the read is split
-    into ``num_partitions`` ranges. Without ``url``, ``table`` is the path of
+    With ``url`` the table is read over JDBC: the bounds of ``partition_column``
+    are taken from the table itself and the read is split into
+    ``num_partitions`` ranges. ``num_partitions=1`` reads over one connection. Without ``url``, ``table`` is the path of
     a stored copy in ``fmt`` (Parquet by default), read with ``schema`` when
     one is declared.
     """
@@ -38,8 +38,10 @@ def read_table(
             reader = reader.schema(schema)
         return reader.load(table)
     props = dict(properties or {})
-    if partition_column is None:
+    if num_partitions == 1:
         return spark.read.jdbc(url, table, properties=props)
+    if partition_column is None:
+        raise ValueError("name a numeric partition_column, or ask for one connection with num_partitions=1")
     bounds = (
         spark.read.jdbc(
             url,

@@ -2,8 +2,8 @@
 
 Cells equal to a missing-value token become null; every other cell is kept
 unchanged, padding included. Quoted cells may hold delimiters and line
-breaks, which needs ``multiLine`` parsing: Spark then reads each file in
-one task, so a large extract should arrive as many files.
+breaks; the latter need ``multi_line=True``, with which Spark reads each file in
+one task, so such an extract should arrive as many files.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def read_csv(
     schema: T.StructType,
     *,
     missing: tuple[str, ...] = MISSING_TOKENS,
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header row, applying ``schema`` by position.
 

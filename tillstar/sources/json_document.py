@@ -32,12 +32,14 @@ def read_column_document(
 
     Values come back as text (numbers keep their JSON text); a value that a
     column lacks for a label is null. Only ``columns`` are kept, in order.
+    Documents that use the same labels keep their own rows.
     """
-    doc = spark.read.option("wholetext", True).text(path)
+    doc = spark.read.option("wholetext", True).text(path).select("value", F.col("_metadata.file_path").alias("document"))
     cells = doc.select(
-        F.explode(F.from_json("value", T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())))).alias("column", "entries")
-    ).select("column", F.explode("entries").alias(label, "value"))
-    rows = cells.where(F.col("column").isin(columns)).groupBy(label).agg(
+        F.explode(F.from_json("value", T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())))).alias("column", "entries"),
+        "document",
+    ).select("document", "column", F.explode("entries").alias(label, "value"))
+    rows = cells.where(F.col("column").isin(columns)).groupBy("document", label).agg(
         *[F.max(F.when(F.col("column") == c, F.col("value"))).alias(c) for c in columns]
     )
     return rows.select(label, *columns)

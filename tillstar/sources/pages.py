@@ -36,12 +36,12 @@ def decode_documents(spark: SparkSession, path: str, decoder: Decoder) -> DataFr
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for doc_path, content in zip(batch["path"], batch["content"]):
+                out = []
                 for table_no, (page, header, rows) in enumerate(decoder(bytes(content))):
                     for row_no, row in enumerate(rows):
                         out.append((doc_path, int(page), table_no, row_no, dict(zip(header, row))))
-            yield pd.DataFrame(out, columns=[f.name for f in CELLS_SCHEMA.fields])
+                yield pd.DataFrame(out, columns=[f.name for f in CELLS_SCHEMA.fields])
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInPandas(run, CELLS_SCHEMA)

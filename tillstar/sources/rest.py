@@ -122,13 +122,18 @@ def parse_store_records(df: DataFrame, body: str = "body") -> DataFrame:
     """Body keys as text columns (JSON null and missing keys as null) plus ``present_keys``.
 
     Numbers keep their JSON text (``3``), so every value stays exactly as
-    sent; the contracts decide what is readable.
+    sent; the contracts decide what is readable. The staff count has to be
+    text: a JSON number there is read as null.
     """
     parsed = F.from_json(F.col(body), BODY_SCHEMA)
     keys = F.json_object_keys(F.col(body))
+    staff = F.try_variant_get(F.try_parse_json(F.col(body)), "$.staff_numbers", "variant")
+    not_text = F.coalesce(F.schema_of_variant(staff) != "STRING", F.lit(False))
+    values = {k: parsed.getField(k) for k in STORE_KEYS}
+    values["staff_numbers"] = F.when(~not_text, values["staff_numbers"])
     others = [c for c in df.columns if c != body]
     return df.select(
         *others,
-        *[parsed.getField(k).alias(k) for k in STORE_KEYS],
+        *[value.alias(k) for k, value in values.items()],
         F.coalesce(keys, F.array().cast("array<string>")).alias("present_keys"),
     )

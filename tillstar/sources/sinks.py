@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,3 +76,9 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
 def write_records(df: DataFrame, path: str) -> None:
     """Write a report or error table as Parquet, replacing it."""
     df.write.mode("overwrite").parquet(path)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

@@ -28,17 +28,19 @@ def file_stream(
     folder: str,
     schema: T.StructType,
     pattern: str = "*.parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Files of ``folder`` whose names match ``pattern``, as a stream in arrival order."""
-    return (
-        spark.readStream.format(fmt)
-        .schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(folder)
-    )
+    """Files of ``folder`` that match ``pattern``, as a stream in arrival order.
+
+    A match may also be a folder of files, as Spark writes tables. Each
+    micro-batch takes all files that have arrived unless ``files_per_batch``
+    limits it.
+    """
+    reader = spark.readStream.format(fmt).schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(f"{folder.rstrip('/')}/{pattern}")
 
 
 def start_validation(
@@ -75,7 +77,9 @@ def read_sink(spark: SparkSession, sink: str, side: str, schema: T.StructType) -
     with_batch = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
     try:
         df = spark.read.schema(with_batch).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # Nothing has been written to this side yet.
         return spark.createDataFrame([], schema)
     return df.select([F.col(f"`{f.name}`") for f in schema.fields])
