@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +32,6 @@ PERIOD = 13
 #: Every number modulo 13 is a difference of two of these.
 COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
-#: Parts into which the places of one window are dealt before their firsts meet.
-SALTS = 32
 
 
 def _windows(batch: pa.RecordBatch):
@@ -61,10 +60,16 @@ def _anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(repeated):
-    """Hash and place of each window that holds an anchor found twice."""
+    """Hash and place of each window that holds an anchor found twice.
+
+    ``later`` tells that the window also starts earlier within the batch, which
+    settles it. So a passage that a third of all documents hold leaves each
+    batch once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts = []
             for block, found, prefix, place, left in _windows(batch):
                 at, keys = _anchors(prefix, place, left)
                 at = at[bloom.contains(repeated.value, keys)]
@@ -73,26 +78,28 @@ def _candidates(repeated):
                 np.add.at(change, at + 1, -1)
                 start = np.flatnonzero((np.cumsum(change)[:-1] > 0) & (left >= WINDOW))
                 row = np.searchsorted(found.bounds, start, "right") - 1 + block.first
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id").take(pa.array(row)), "start": place[start].astype(np.int32),
-                    "window": prefix.span(start, start + WINDOW).view(np.int64),
-                })
+                parts.append((row, place[start], prefix.span(start, start + WINDOW).view(np.int64)))
+            if not parts:
+                continue
+            row, start, window = (np.concatenate(x) for x in zip(*parts))
+            rank = pc.rank(batch.column("doc_id"), tiebreaker="dense").to_numpy().astype(np.int64)[row]
+            order = np.lexsort((start, rank, window))
+            row, start, window, rank = (x[order] for x in (row, start, window, rank))
+            first = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]])[: len(window)])
+            own = np.repeat(first, np.diff(np.append(first, len(window))))
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(pa.array(row)), "start": start.astype(np.int32), "window": window,
+                "later": (rank != rank[own]) | (start != start[own]),
+            })
 
     return run
 
 
 def _later(places: DataFrame) -> DataFrame:
-    """Places of windows that also start earlier.
-
-    The first place within each of ``SALTS`` parts is found before these firsts
-    are compared, so a passage that a third of all documents hold is spread
-    over that many tasks.
-    """
+    """Places of windows that also start earlier."""
     order = ["doc_id", "start"]
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))
-    ranked = places.withColumn("rank", F.rank().over(Window.partitionBy("window", part).orderBy(*order)))
-    first = ranked.filter("rank = 1").withColumn("rank", F.rank().over(Window.partitionBy("window").orderBy(*order)))
-    return ranked.filter("rank > 1").select(*order).unionByName(first.filter("rank > 1").select(*order))
+    ranked = places.filter("not later").withColumn("rank", F.rank().over(Window.partitionBy("window").orderBy(*order)))
+    return places.filter("later").select(*order).unionByName(ranked.filter("rank > 1").select(*order))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +133,8 @@ def drop_repeated_passages(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BIT
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     anchors = docs.mapInArrow(_anchor_keys, "key long").groupBy("key").count().filter("count > 1")
     repeated = docs.sparkSession.sparkContext.broadcast(bloom.seen(anchors.select("key"), filter_bits))
-    places = docs.filter("doc_id is not null").mapInArrow(_candidates(repeated), f"doc_id {id_type}, start int, window long")
+    schema = f"doc_id {id_type}, start int, window long, later boolean"
+    places = stored(docs.filter("doc_id is not null").mapInArrow(_candidates(repeated), schema), "windows")
     starts = stored(_later(places).groupBy("doc_id").agg(F.collect_list("start").alias("starts")), "passages")
     joined = bloom.join_few(docs, starts, filter_bits).select("doc_id", "text", "starts")
     return joined.mapInArrow(_cut, f"doc_id {id_type}, text string, n_words long, n_removed long")
