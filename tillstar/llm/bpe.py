@@ -163,7 +163,8 @@ class _Known(dict):
     def __missing__(self, piece) -> bytes:
         if len(self) >= CACHE:
             self.clear()
-        ids = self[piece] = array("i", self.find(piece)).tobytes()
+        ids = self.find(piece)
+        self[piece] = ids
         return ids
 
 
@@ -174,10 +175,19 @@ class ByteLevelEncoder:
         self.merges = Merges(vocabulary)
         words = self.merges.word
 
-        def pieces(chunk: str) -> list[int]:
-            if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()):
-                return words(chunk.encode())
-            return [i for piece in _PIECES.findall(chunk) for i in words(piece.encode())]
+        def ids(piece: str) -> bytes:
+            return array("i", words(piece.encode())).tobytes()
+
+        def known(piece: str) -> bytes:
+            """Ids of a part of a chunk; the word in ``word,`` is looked up like any other."""
+            if piece[0] == " " and piece[1:].isalpha():
+                return self.after_space[piece[1:]]
+            return self.chunks[piece] if piece.isalpha() else ids(piece)
+
+        def pieces(chunk: str) -> bytes:
+            if chunk[1:].isalpha() and (chunk[0] == " " or chunk[0].isalpha()) or len(chunk) == 1:
+                return ids(chunk)
+            return b"".join(map(known, _PIECES.findall(chunk)))
 
         self.after_space = _Known(lambda chunk: pieces(" " + chunk))
         self.chunks = _Known(pieces)
