@@ -88,13 +88,14 @@ def train(sample: list[tuple[str, int]], seed: int = 1) -> Network:
         chance.normal(0, 0.3, FILTERS).astype(np.float32), np.zeros(1, np.float32),
     ]
     blocks = text_blocks(pa.array([t for t, _ in sample], pa.large_string()), 1)
-    documents = [(chunks(block)[0], label) for block, (_, label) in zip(blocks, sample)]
+    # All inputs are 0 or 1, so the whole sample is held in a byte each.
+    documents = [(chunks(block)[0].astype(np.uint8), label) for block, (_, label) in zip(blocks, sample)]
     means, squares, steps = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
     for _ in range(EPOCHS):
         order = chance.permutation(len(documents))
         for batch in np.split(order, range(BATCH, len(order), BATCH)):
             net, gradients = Network(*weights), [np.zeros_like(w) for w in weights]
-            for inputs, label in (documents[i] for i in batch):
+            for inputs, label in ((documents[i][0].astype(np.float32), documents[i][1]) for i in batch):
                 active = inputs @ net.filters + net.filter_bias
                 best = active.argmax(axis=0)
                 top = np.maximum(active[best, np.arange(FILTERS)], 0)
