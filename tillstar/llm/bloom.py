@@ -9,11 +9,13 @@ single keys pass, which costs shuffling but changes no result.
 
 The filter's size is a parameter and the only bound on what is broadcast:
 ``DEFAULT_BITS`` is 16 MiB, good for some 10 million keys. For larger tables
-give about 16 bits a key.
+give about 16 bits a key. Filters travel compressed, so one with few keys takes
+little of every executor's disk.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,10 +41,24 @@ def _place(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return (mix(h) % _U(n_words)).astype(np.int64), mask
 
 
-def contains(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+class Filter:
+    """A filled filter, compressed whenever it is pickled."""
+
+    def __init__(self, words: np.ndarray):
+        self.words = words
+
+    def __reduce__(self):
+        return _unpacked, (zlib.compress(self.words, 1),)
+
+
+def _unpacked(data: bytes) -> Filter:
+    return Filter(np.frombuffer(zlib.decompress(data), _U))
+
+
+def contains(held: Filter, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be in the filter; never false for a key that is."""
-    at, mask = _place(keys, len(words))
-    return (words[at] & mask) == mask
+    at, mask = _place(keys, len(held.words))
+    return (held.words[at] & mask) == mask
 
 
 class _Filling:
@@ -99,7 +115,7 @@ def _merge(size: int):
     )
 
 
-def _filters(keys: DataFrame, bits: int, which: int) -> np.ndarray:
+def _filters(keys: DataFrame, bits: int, which: int) -> Filter:
     n_words = max(bits // 64 // SEGMENTS, 1) * SEGMENTS
     size = n_words // SEGMENTS
     pieces = keys.mapInArrow(_fill(n_words), _PIECE).rdd.map(lambda r: (r[0], (bytes(r[1]), bytes(r[2]), bytes(r[3]))))
@@ -107,22 +123,22 @@ def _filters(keys: DataFrame, bits: int, which: int) -> np.ndarray:
     out = np.zeros(n_words, _U)
     for segment, words in merged.collect():
         out[segment * size : (segment + 1) * size] = np.frombuffer(words, _U)
-    return out
+    return Filter(out)
 
 
-def seen_twice(keys: DataFrame, bits: int = DEFAULT_BITS) -> np.ndarray:
+def seen_twice(keys: DataFrame, bits: int = DEFAULT_BITS) -> Filter:
     """Filter of the keys that two or more rows of the one ``long`` column hold; nulls are ignored."""
     return _filters(keys, bits, 1)
 
 
-def seen(keys: DataFrame, bits: int = DEFAULT_BITS) -> np.ndarray:
+def seen(keys: DataFrame, bits: int = DEFAULT_BITS) -> Filter:
     """Filter of all keys in the one ``long`` column; nulls are ignored."""
     return _filters(keys, bits, 0)
 
 
-def may_contain(df: DataFrame, words: np.ndarray, key: Column) -> Column:
+def may_contain(df: DataFrame, keys_held: Filter, key: Column) -> Column:
     """Column telling whether the filter may hold ``key`` (a ``long`` that is never null)."""
-    held = df.sparkSession.sparkContext.broadcast(words)
+    held = df.sparkSession.sparkContext.broadcast(keys_held)
 
     @F.pandas_udf("boolean")
     def test(keys: pd.Series) -> pd.Series:
