@@ -96,33 +96,30 @@ def _fill(n_words: int):
     return run
 
 
-def _merge(size: int):
-    """Fold one task's piece, or another task's merged segment, into a segment."""
+def _merge(size: int, which: int):
+    """Fold the pieces of all tasks into whole segments, however many of them a partition holds."""
 
-    def fold(seen: tuple[np.ndarray, np.ndarray], at, once: np.ndarray, twice: np.ndarray):
-        seen[1][at] |= twice | (seen[0][at] & once)
-        seen[0][at] |= once
-        return seen
-
-    def add(seen, piece):
-        at, once, twice = piece
-        return fold(seen, np.frombuffer(at, np.uint32), np.frombuffer(once, _U), np.frombuffer(twice, _U))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for segment, *piece in zip(*batch.columns):
+                at, once, twice = (np.frombuffer(x.as_buffer(), t) for x, t in zip(piece, (np.uint32, _U, _U)))
+                seen = held.setdefault(segment.as_py(), (np.zeros(size, _U), np.zeros(size, _U)))
+                seen[1][at] |= twice | (seen[0][at] & once)
+                seen[0][at] |= once
+        for segment, seen in held.items():
+            yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()), "words": [zlib.compress(seen[which], 1)]})
 
-    return (
-        lambda piece: add((np.zeros(size, _U), np.zeros(size, _U)), piece),
-        add,
-        lambda a, b: fold(a, slice(None), *b),
-    )
+    return run
 
 
 def _filters(keys: DataFrame, bits: int, which: int) -> Filter:
     n_words = max(bits // 64 // SEGMENTS, 1) * SEGMENTS
     size = n_words // SEGMENTS
-    pieces = keys.mapInArrow(_fill(n_words), _PIECE).rdd.map(lambda r: (r[0], (bytes(r[1]), bytes(r[2]), bytes(r[3]))))
-    merged = pieces.combineByKey(*_merge(size), numPartitions=SEGMENTS).mapValues(lambda s: s[which].tobytes())
+    pieces = keys.mapInArrow(_fill(n_words), _PIECE).repartition("segment")
     out = np.zeros(n_words, _U)
-    for segment, words in merged.collect():
-        out[segment * size : (segment + 1) * size] = np.frombuffer(words, _U)
+    for segment, words in pieces.mapInArrow(_merge(size, which), "segment int, words binary").collect():
+        out[segment * size : (segment + 1) * size] = np.frombuffer(zlib.decompress(words), _U)
     return Filter(out)
 
 
