@@ -18,8 +18,12 @@ from tillstar.llm.storage import stored
 
 
 def text_digest(text: Column) -> Column:
-    """SHA-256, in hex, of the text with its white space evened out."""
-    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256)
+    """SHA-256, in hex, of the text with its white space evened out.
+
+    Single spaces, by far the most common, match nothing and are left as they are.
+    """
+    uneven = r"\x20[\x20\x09-\x0D]+|[\x09-\x0D][\x20\x09-\x0D]*"
+    return F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), uneven, " "), 256)
 
 
 def find_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> DataFrame:
