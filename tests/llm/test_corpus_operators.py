@@ -160,6 +160,16 @@ def test_quality_measures(docs, texts):
     assert rows(quality_rules.measure(docs), *names) == expected
 
 
+@pytest.mark.parametrize("gap", [" ", "\n", "\t", "\r\n", " " * 60])
+def test_white_space_between_words_does_not_change_the_verdict(spark, gap):
+    names = ["".join(chr(97 + (7 * i + j * j) % 26) for j in range(5)) + "aeiou"[i % 5] * (i // 26 + 1) for i in range(60)]
+    texts = [(1, gap.join([*names, "NATO", "5%"])), (2, gap.join([*names, *["%"] * 30])), (3, gap.join(n * 12 for n in names))]
+    docs = spark.createDataFrame(texts, SCHEMA)
+    assert [r.doc_id for r in quality_rules.keep_good(docs).collect()] == [1]
+    measured = quality_rules.measure(docs).filter(quality_rules.style_verdict(docs).isNull())
+    assert [r.doc_id for r in measured.collect()] == [1]
+
+
 def test_rule_order_does_not_change_the_verdict(docs, monkeypatch):
     kept = {r.doc_id for r in quality_rules.keep_good(docs).collect()}
     monkeypatch.setattr(quality_rules, "cascade_order", lambda _, rules: sorted(rules, reverse=True))

@@ -21,6 +21,8 @@ from tillstar.llm.storage import stored
 
 _SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+#: Texts on which the order of the rules is measured.
+SAMPLE_ROWS = 2000
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -82,36 +84,35 @@ def is_repetitive(n_words: Column, n_repeat_words: Column) -> Column:
     return 100 * n_repeat_words > 50 * n_words
 
 
-def style_rules(text: Column) -> dict[str, Column]:
+def style_rules(text: Column, n_words: Column, word_chars: Column) -> dict[str, Column]:
     """Rules on symbols, capitals and lines; each is true for the texts that it rejects.
 
-    Spaces stand for words here, since counting them is much cheaper.
+    ``n_words`` and ``word_chars`` are the number of words and of their
+    characters, so it makes no difference which white space parts the words,
+    or how much of it.
     """
     text = F.coalesce(text, F.lit(""))
-    size = F.char_length(text)
-    spaces = size - F.char_length(F.replace(text, F.lit(" "), F.lit(""))) + 1
     return {
-        "symbols": F.regexp_count(text, F.lit(SYMBOLS)) > 0.25 * spaces,
-        "exclamations": F.regexp_count(text, F.lit("!!")) > 0.25 * spaces,
-        "capitals": F.regexp_count(text, F.lit(r"\p{Lu}{3,}")) > 0.5 * spaces,
-        "digits": F.regexp_count(text, F.lit(r"[0-9]")) > 0.3 * size,
-        "few spaces": size > 40 * spaces,
+        "symbols": F.regexp_count(text, F.lit(SYMBOLS)) > 0.25 * n_words,
+        "exclamations": F.regexp_count(text, F.lit("!!")) > 0.25 * n_words,
+        "capitals": F.regexp_count(text, F.lit(r"\p{Lu}{3,}")) > 0.5 * n_words,
+        "digits": F.regexp_count(text, F.lit(r"[0-9]")) > 0.3 * F.char_length(text),
+        # The length that the text has with single spaces.
+        "long words": word_chars + n_words - 1 > 40 * n_words,
         "repeated lines": repeated_lines(text) > 0.5 * F.size(F.split(text, "\n")),
     }
 
 
-def base_rules(text: Column) -> dict[str, Column]:
+def base_rules(tokens: Column) -> dict[str, Column]:
     """Rules on length and on repeated three-word windows."""
-    tokens = words(F.coalesce(text, F.lit("")))
     return {
         "short": is_short(F.size(tokens)),
-        "repetitive": once(tokens, lambda w: is_repetitive(F.size(w), once(window_hashes(w), words_in_repeats))),
+        "repetitive": is_repetitive(F.size(tokens), once(window_hashes(tokens), words_in_repeats)),
     }
 
 
-def cascade_order(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000) -> list[str]:
-    """Names of ``rules`` by texts rejected per second, measured on at most ``sample_rows`` rows of ``docs``."""
-    sample = stored(docs.select("text").limit(sample_rows), "rule-sample")
+def cascade_order(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
+    """Names of ``rules`` by texts rejected per second, measured on ``sample``."""
     gain = {}
     for name, rejects in rules.items():
         began = time.perf_counter()
@@ -120,16 +121,33 @@ def cascade_order(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int
     return sorted(rules, key=lambda name: (-gain[name], name))
 
 
-def rejected_by(docs: DataFrame, rules: Mapping[str, Column]) -> Column:
-    """Name of the first rule in the cascade that rejects a row; null for rows that all rules keep."""
-    first, *rest = cascade_order(docs, rules)
+def rejected_by(rules: Mapping[str, Column], order: list[str]) -> Column:
+    """Name of the first rule in ``order`` that rejects a row; null for rows that all rules keep."""
+    first, *rest = order
     verdict = F.when(rules[first], F.lit(first))
     for name in rest:
         verdict = verdict.when(rules[name], F.lit(name))
     return verdict
 
 
+def style_verdict(docs: DataFrame) -> Column:
+    """Name of the style rule that rejects a row of :func:`measure`; null for rows that all of them keep."""
+    rules = style_rules(F.col("text"), F.col("n_words"), F.col("word_chars"))
+    sample = measure(docs.select("doc_id", "text").limit(SAMPLE_ROWS)).select("text", "n_words", "word_chars")
+    return rejected_by(rules, cascade_order(stored(sample, "rule-sample"), rules))
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, all columns as they were."""
+    """The rows of ``docs`` that no rule rejects, all columns as they were.
+
+    Each text is split into words once, for all rules.
+    """
     text = F.col("text")
-    return docs.filter(rejected_by(docs, base_rules(text) | style_rules(text)).isNull())
+
+    def rules(tokens: Column) -> dict[str, Column]:
+        return base_rules(tokens) | style_rules(text, F.size(tokens), F.char_length(F.array_join(tokens, "")))
+
+    tokens = words(F.coalesce(text, F.lit("")))
+    sample = stored(docs.select("text").limit(SAMPLE_ROWS).select("text", tokens.alias("words")), "rule-sample")
+    order = cascade_order(sample, rules(F.col("words")))
+    return docs.filter(once(tokens, lambda w: rejected_by(rules(w), order).isNull()))

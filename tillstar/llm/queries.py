@@ -55,7 +55,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether the quality rules keep it."""
     docs = documents(spark, folder)
-    verdict = quality_rules.rejected_by(docs, quality_rules.style_rules(F.col("text")))
+    verdict = quality_rules.style_verdict(docs)
     measured = quality_rules.measure(docs)
     failed = quality_rules.is_short(F.col("n_words")) | quality_rules.is_repetitive(F.col("n_words"), F.col("n_repeat_words"))
     return measured.select(
