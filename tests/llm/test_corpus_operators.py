@@ -140,6 +140,16 @@ def test_near_duplicates(docs, texts, part, monkeypatch):
     assert got == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_that_mostly_hold_a_frequent_passage(spark):
+    passage, texts = [f"t{i}" for i in range(22)], []
+    for i in range(300):
+        first = " ".join([*passage, f"a{i}", f"b{i}"])
+        texts += [(2 * i, first), (2 * i + 1, f"{first} c{i} d{i} e{i} f{i}")]
+    # The shorter texts share 18 of 22 shingles with each other, and 20 of 24 with the longer ones that continue them.
+    found = ngram_join.near_duplicates(spark.createDataFrame(texts, SCHEMA))
+    assert [r.doc_id for r in found.filter("component_id <> 0").collect()] == []
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 130)]

@@ -93,24 +93,40 @@ def _histogram(shingles: np.ndarray) -> bytes:
     return np.minimum(np.bincount((shingles & _U(BINS - 1)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes()
 
 
+def _prefix_sets(batch: pa.RecordBatch, frequent: bloom.Filter) -> tuple[dict[int, np.ndarray], list[np.ndarray]]:
+    """The distinct sets of a batch by their number, and where in each its prefix lies."""
+    sets = {set_id(s): s for _, s in shingle_sets(batch) if len(s)}
+    if not sets:
+        return sets, []
+    late = bloom.contains(frequent, np.concatenate([*sets.values()]).view(np.int64))
+    late = np.split(late, np.cumsum([len(s) for s in sets.values()])[:-1])
+    return sets, [np.concatenate([np.flatnonzero(~x), np.flatnonzero(x)])[: _prefix_length(len(x))] for x in late]
+
+
+def _uncounted(frequent):
+    """The prefix shingles that lie beyond those counted first; the prefix of another set may hold them too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets, places = _prefix_sets(batch, frequent.value)
+            found = [s[at[at >= _looked_up(len(s))]] for s, at in zip(sets.values(), places)]
+            yield pa.RecordBatch.from_pydict({"shingle": np.concatenate([*found, np.zeros(0, _U)]).view(np.int64)})
+
+    return run
+
+
 def _prefixes(frequent, repeated):
     """The prefix shingles of each set that another set may share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {set_id(s): s for _, s in shingle_sets(batch) if len(s)}
+            sets, places = _prefix_sets(batch, frequent.value)
             if not sets:
                 continue
             sizes = np.array([len(s) for s in sets.values()])
-            late = bloom.contains(frequent.value, np.concatenate([*sets.values()]).view(np.int64))
-            chosen, unknown = [], []
-            for s, is_late, n in zip(sets.values(), np.split(late, np.cumsum(sizes)[:-1]), sizes.tolist()):
-                order = np.concatenate([np.flatnonzero(~is_late), np.flatnonzero(is_late)])[: _prefix_length(n)]
-                chosen.append(s[order])
-                unknown.append(order >= _looked_up(n))
-            shingles = np.concatenate(chosen).view(np.int64)
-            owner = np.repeat(np.arange(len(sets)), [len(c) for c in chosen])
-            hit = np.concatenate(unknown) | bloom.contains(repeated.value, shingles)
+            shingles = np.concatenate([s[at] for s, at in zip(sets.values(), places)]).view(np.int64)
+            owner = np.repeat(np.arange(len(sets)), [len(at) for at in places])
+            hit = bloom.contains(repeated.value, shingles)
             owner, shingles = owner[hit], shingles[hit]
             histograms = pa.array([_histogram(s) for s in sets.values()], pa.binary())
             yield pa.RecordBatch.from_pydict({
@@ -268,8 +284,9 @@ def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> D
     counted = stored(
         texts.mapInArrow(_first_shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).filter("n > 1"), "shingles"
     )
-    repeated = sc.broadcast(bloom.seen(counted.select("shingle"), filter_bits))
     frequent = sc.broadcast(bloom.seen(counted.filter(F.col("n") > FREQUENT).select("shingle"), filter_bits))
+    uncounted = texts.mapInArrow(_uncounted(frequent), "shingle long")
+    repeated = sc.broadcast(bloom.seen(counted.select("shingle").union(uncounted), filter_bits))
     prefixes = (
         texts.mapInArrow(_prefixes(frequent, repeated), "shingle long, set long, size int, histogram binary")
         .groupBy("shingle", "set").agg(F.first("size").alias("size"), F.first("histogram").alias("histogram"))
