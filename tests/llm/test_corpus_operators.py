@@ -220,6 +220,20 @@ def test_sequences_hold_every_piece_without_gaps(docs, texts):
     assert len(sequences) <= len(plain.bins)
 
 
+def test_shards_leave_no_part_filled_sequences_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD", 256)
+    lengths = [3 + i * i % 11 for i in range(1500)]
+    packed = packing.pack(spark.createDataFrame(list(enumerate(lengths)), "id long, length long"), capacity=64).collect()
+    assert sorted((r.id, r.length) for r in packed) == list(enumerate(lengths))
+    sequences = defaultdict(list)
+    for r in packed:
+        sequences[r.sequence_id].append((r.offset, r.length))
+    for pieces in sequences.values():
+        ends = [offset + length for offset, length in sorted(pieces)]
+        assert [offset for offset, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 64
+    assert len(sequences) == -(-sum(lengths) // 64)
+
+
 def test_evolution_improves_on_best_fit():
     chance = random.Random(3)
     lengths = [chance.randint(250, 500) for _ in range(400)]

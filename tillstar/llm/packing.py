@@ -6,8 +6,9 @@ shard: a child takes the best-filled sequences of one parent whole, drops the
 other parent's sequences that share a piece with them, and puts the pieces
 that lost their place back by best fit. Several islands evolve each shard with
 seeds of their own; between epochs every island also receives the best packing
-of its neighbour. A shard wastes less than one sequence in a few thousand, so
-shards never need to see each other, and no task grows with the corpus.
+of its neighbour. The least-filled sequences of all shards are then dealt into
+fewer shards and packed again, until one shard is left, so part-filled
+sequences don't add up with the shards. No task grows with the corpus.
 """
 
 from __future__ import annotations
@@ -105,6 +106,12 @@ class Packing:
         """Fewer sequences first; then room gathered in few of them, which later steps can use."""
         return len(self.bins), -sum(r * r for r in self.room)
 
+    def least_filled(self) -> list[int]:
+        """The sequences with the most room: one, or as many as hold an eighth of all pieces."""
+        order = sorted(range(len(self.bins)), key=self.room.__getitem__, reverse=True)
+        held = np.cumsum([len(self.bins[i]) for i in order])
+        return order[: max(1, int(np.searchsorted(held, len(self.lengths) // 8, "right")))]
+
 
 def _crossed(receiver: Packing, donor: Packing, share: float) -> Packing:
     """A child with the donor's fullest sequences and what they leave of the receiver's."""
@@ -173,11 +180,23 @@ def _epoch(capacity: int, columns: list[str]):
         for i, pieces in enumerate(best.bins):
             number[pieces] = i
             offset[pieces] = np.cumsum(lengths[pieces]) - lengths[pieces]
-        return own.assign(sequence=number, offset=offset, n_sequences=len(best.bins))[columns]
+        roomy = np.isin(number, best.least_filled())
+        return own.assign(sequence=number, offset=offset, n_sequences=len(best.bins), roomy=roomy)[columns]
 
     return run
 
 
+def _pack_shards(placed: DataFrame, capacity: int, islands: int, epochs: int) -> DataFrame:
+    """``placed`` with each shard packed anew, never into more sequences than it has; -1 stands for none."""
+    start = placed.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1)))).withColumn("origin", F.col("island"))
+    for epoch in range(epochs):
+        packed = stored(start.groupBy("shard", "island").applyInPandas(_epoch(capacity, start.columns), start.schema), "packing")
+        neighbour = F.explode(F.array_distinct(F.array(F.col("origin"), (F.col("origin") + 1) % islands)))
+        start = packed.withColumn("island", neighbour)
+    best = packed.groupBy("shard").agg(F.min(F.struct("n_sequences", "island")).alias("best")).select("shard", F.col("best.island"))
+    return packed.join(best, ["shard", "island"]).select(*placed.columns)
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY, islands: int = ISLANDS, epochs: int = EPOCHS) -> DataFrame:
     """``pieces`` with the ``sequence_id`` that each goes into and its ``offset`` there.
 
@@ -186,20 +205,26 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, islands: int = ISLANDS, ep
     """
     given = pieces.columns
     names = [f"c{i}" for i in range(len(given))]
-    shards = pieces.count() // SHARD + 1
+    # A sequence has at most ``capacity`` pieces, so a shard holds several and each round leaves fewer pieces.
+    size = max(SHARD, 4 * capacity)
+    shards, first_id = pieces.count() // size + 1, 0
     row = F.xxhash64(*given)
-    held = pieces.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(given, names)], F.col("length").cast("long").alias("length"), row.alias("row"))
-    start = held.select("*", F.pmod("row", F.lit(shards)).alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island")).select(
-        "*", F.col("island").alias("origin"), *[F.lit(-1).cast("long").alias(c) for c in ("sequence", "offset", "n_sequences")])
-    for epoch in range(epochs):
-        packed = stored(start.groupBy("shard", "island").applyInPandas(_epoch(capacity, start.columns), start.schema), "packing")
-        neighbour = F.explode(F.array_distinct(F.array(F.col("origin"), (F.col("origin") + 1) % islands)))
-        start = packed.withColumn("island", neighbour)
-    best = packed.groupBy("shard").agg(F.min(F.struct("n_sequences", "island")).alias("best")).select("shard", F.col("best.island"))
-    return packed.join(best, ["shard", "island"]).select(
-        *[F.col(n).alias(c) for c, n in zip(given, names)],
-        (F.col("sequence") * F.lit(shards) + F.col("shard")).alias("sequence_id"), "offset",
-    )
+    placed = pieces.select(
+        *[F.col(f"`{c}`").alias(n) for c, n in zip(given, names)], F.col("length").cast("long").alias("length"), row.alias("row"),
+        F.pmod(row, F.lit(shards)).alias("shard"), *[F.lit(-1).cast("long").alias(c) for c in ("sequence", "offset", "n_sequences")],
+        F.lit(False).alias("roomy"))
+    done = None
+    while True:
+        number = F.col("sequence") * F.lit(shards) + F.col("shard") + F.lit(first_id)
+        packed = _pack_shards(placed, capacity, islands, epochs).withColumn("sequence", number)
+        settled = packed if shards == 1 else packed.filter("not roomy")
+        done = done.unionByName(settled) if done else settled
+        if shards == 1:
+            break
+        left, last = packed.agg(F.count_if("roomy"), F.max("sequence")).first()
+        shards, first_id = left // size + 1, last + 1
+        placed = packed.filter("roomy").withColumn("shard", F.pmod(F.xxhash64("sequence"), F.lit(shards)))
+    return done.select(*[F.col(n).alias(c) for c, n in zip(given, names)], F.col("sequence").alias("sequence_id"), "offset")
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY) -> DataFrame:
