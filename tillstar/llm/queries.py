@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import bpe, exact_dedup, language_id, line_dedup, ngram_join, packing, quality_net, quality_rules, substring_dedup, suffix_dedup
+from tillstar.llm import bpe, exact_dedup, language_id, line_dedup, ngram_join, packing, quality_net, quality_rules, sketch_dedup, substring_dedup, suffix_dedup
 from tillstar.llm.learning import held_out
 
 
@@ -93,3 +93,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return ngram_join.near_duplicates(documents(spark, folder))
+
+
+def word_pair_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents that share most of a document's word pairs, and whether it stands for the group."""
+    return sketch_dedup.near_duplicates(documents(spark, folder))
