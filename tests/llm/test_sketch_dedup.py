@@ -55,10 +55,9 @@ def components(texts: dict[int, str | None]) -> dict[int, tuple[int, int, bool]]
     return {i: (len(sets[i]), least.get(i, i), least.get(i, i) == i) for i in sets}
 
 
-@pytest.mark.parametrize("part", [4096, 2])
+@pytest.mark.parametrize("part", [512, 2])
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, part):
     monkeypatch.setattr(sketch_dedup, "PART", part)
-    monkeypatch.setattr(sketch_dedup, "CONFIRMED", part)
     texts = made_up_texts()
     docs = spark.createDataFrame([*texts.items()], SCHEMA).repartition(3)
     got = {r[0]: tuple(r)[1:] for r in sketch_dedup.near_duplicates(docs.unionByName(docs.limit(5))).collect()}

@@ -7,13 +7,14 @@ pairs; a document's sketch is its ``SKETCH`` smallest values.
 1. Every value leads an inverted list of the documents that retain it. Sketches
    of linked documents share ``SHARED`` values or more, so each document is only
    listed under its rarest values, as many as it takes to meet every partner once.
-2. The first document of each list is compared with all others in it. That
-   connects a family of near copies, however large, without looking at its pairs.
-3. Only lists that still hold documents of several groups are searched for
-   further pairs. Large lists are spread over tasks.
-
-A pair is first estimated: of the smallest values in the union of both sketches,
-how many do both hold? What may be similar is confirmed on the full sets. The
+2. The first document of each list is compared with all others in it, by their
+   sketches. That gathers a family of near copies, however large, without looking
+   at its pairs. Lists that still hold several families are searched for pairs
+   that join these.
+3. Within each family, sets are compared exactly, on whole texts. Large families
+   are compared part by part.
+
+Sketches tell how many of the smallest values in their union both hold. The
 sketches of a linked pair share fewer than ``SHARED`` values with a probability below
 one in a billion; sets that fit into their sketch are compared exactly.
 
@@ -34,7 +35,7 @@ from tillstar.llm import bloom
 from tillstar.llm.components import connected_components
 from tillstar.llm.hashing import Prefix, mix, text_blocks, word_hashes, words
 from tillstar.llm.ngram_join import _groups as whole_groups
-from tillstar.llm.ngram_join import set_id
+from tillstar.llm.ngram_join import join_sets, set_id
 from tillstar.llm.storage import stored
 
 SHINGLE = 2
@@ -42,10 +43,8 @@ SKETCH = 64
 SHARED = 29
 #: Values that more documents than this retain are rather left out of the index.
 COMMON = 100
-#: Documents of one group that meet the others of a list in one task.
-PART = 4096
-#: Documents that are confirmed against the same one in one task.
-CONFIRMED = 256
+#: Documents of a family, or of a list's main family, that meet in one task, twice over.
+PART = 512
 _U = np.uint64
 _NONE = np.uint32(0xFFFFFFFF)
 
@@ -65,11 +64,11 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(len(s), set_id(s), s[:SKETCH].tobytes()) for s in shingle_sets(batch.column("text"))]
-        size, number, sketch = zip(*found) if found else ((),) * 3
+        found = [(len(s), set_id(s), s[:SKETCH].tobytes(), (s[:SKETCH] >> _U(32)).astype(np.uint32).tobytes()) for s in shingle_sets(batch.column("text"))]
+        size, number, sketch, signature = zip(*found) if found else ((),) * 4
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"), "n_shingles": pa.array(size, pa.int64()), "set": pa.array(number, pa.int64()),
-            "sketch": pa.array(sketch, pa.binary()),
+            "sketch": pa.array(sketch, pa.binary()), "signature": pa.array(signature, pa.binary()),
         })
 
 
@@ -102,91 +101,102 @@ def _listed(repeated, common):
 def _signatures(column: pa.Array) -> np.ndarray:
     """The upper halves of each sketch's values; short sketches are filled up."""
     out = np.full((len(column), SKETCH), _NONE)
-    for row, sketch in enumerate(column.to_pylist()):
-        values = np.frombuffer(sketch, np.uint32)[1::2]
-        out[row, : len(values)] = values
+    for row, signature in enumerate(column.to_pylist()):
+        out[row, : len(signature) // 4] = np.frombuffer(signature, np.uint32)
     return out
 
 
-def likely(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Whether each two documents may be similar, by the smallest values of the union of their sketches."""
+def shared_values(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """How many of the smallest values of the union of two sketches both hold; 0 if the documents can't be similar."""
     near = np.flatnonzero((5 * size_a >= 4 * size_b) & (5 * size_b >= 4 * size_a))
-    out = np.zeros(len(a), bool)
+    out = np.zeros(len(a), np.int64)
     for part in np.array_split(near, len(near) // 20_000 + 1):
         union = np.sort(np.concatenate([a[part], b[part]], axis=1), axis=1)
         both = (union[:, 1:] == union[:, :-1]) & (union[:, 1:] != _NONE)
         rank = np.arange(1, 2 * SKETCH) - np.cumsum(both, axis=1)
         whole = (size_a[part] <= SKETCH) & (size_b[part] <= SKETCH)
         overlap = np.where(whole, both.sum(axis=1), (both & (rank < SKETCH)).sum(axis=1))
-        out[part] = np.where(whole, 9 * overlap >= 4 * (size_a[part] + size_b[part]), overlap >= SHARED)
+        enough = np.where(whole, 9 * overlap >= 4 * (size_a[part] + size_b[part]), overlap >= SHARED)
+        out[part] = np.where(enough, overlap, 0)
     return out
 
 
 def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
-        hit = likely(*(_signatures(batch.column(c)) for c in ("sketch_a", "sketch_b")), *sizes)
-        yield batch.select(["a", "b"]).filter(pa.array(hit))
+        shared = shared_values(*(_signatures(batch.column(c)) for c in ("signature_a", "signature_b")), *sizes)
+        yield batch.select(["a", "b"]).filter(pa.array(shared > 0))
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of each list that may be similar and belong to different groups."""
+    """Pairs that may be similar and join the families in each list."""
     for table in whole_groups(batches, "meeting"):
         key, number, root, size = (table[c].to_numpy() for c in ("meeting", "set", "root", "size"))
-        signatures = _signatures(table["sketch"].combine_chunks())
+        # Families are told apart within each list.
+        root = np.unique(np.stack([key, root]), axis=1, return_inverse=True)[1]
+        signatures = _signatures(table["signature"].combine_chunks())
         stop, rows, distance = np.searchsorted(key, key, "right"), np.arange(len(key)), 1
         while len(rows := rows[rows + distance < stop[rows]]):
             a = rows[root[rows] != root[rows + distance]]
-            b = a + distance
-            hit = likely(signatures[a], signatures[b], size[a], size[b])
-            if hit.any():
-                yield pa.RecordBatch.from_pydict({"a": number[a[hit]], "b": number[b[hit]]})
+            a = a[shared_values(signatures[a], signatures[a + distance], size[a], size[a + distance]) > 0]
+            _, first = np.unique(np.stack([root[a], root[a + distance]]), axis=1, return_index=True)
+            for i in a[first].tolist():
+                root[root == root[i]] = root[i + distance]
+            yield pa.RecordBatch.from_pydict({"a": number[a[first]], "b": number[a[first] + distance]})
             distance += 1
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the first document of each meeting and those after it."""
-    meeting, first, own = None, None, None
-    for batch in batches:
-        links = []
-        columns = (batch.column(c).to_pylist() for c in ("meeting", "set"))
-        for key, number, found in zip(*columns, shingle_sets(batch.column("text"))):
-            if set_id(found) != number:
-                continue  # Another text of the same id.
-            if key != meeting:
-                meeting, first, own = key, number, found
-            elif number != first:
-                both = np.concatenate([own, found])
-                both.sort()
-                overlap = int((both[1:] == both[:-1]).sum())
-                if 9 * overlap >= 4 * (len(own) + len(found)):
-                    links.append((first, number))
-        a, b = zip(*links) if links else ((), ())
-        yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect what is similar among the documents of each meeting, by their full sets."""
+    for table in whole_groups(batches, "meeting"):
+        key, number = table["meeting"].to_numpy(), table["set"].to_numpy()
+        sets = [*shingle_sets(table["text"])]
+        # Rows of another text with the same id go.
+        own = np.flatnonzero([set_id(s) == n for s, n in zip(sets, number.tolist())])
+        starts = np.flatnonzero(np.concatenate([[True], np.diff(key[own]) != 0])) if len(own) else own
+        for rows in np.split(own, starts[1:]):
+            links = join_sets([sets[i] for i in rows]) if len(rows) > 1 else []
+            a, b = (number[rows[[*x]]] for x in zip(*links)) if links else (number[:0],) * 2
+            yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, filter_bits: int) -> DataFrame:
-    """The pairs ``(a, b)`` of sets that are similar, confirmed on whole texts."""
-    parts = pairs.groupBy("a").agg(F.floor(F.count(F.lit(1)) / CONFIRMED + 1).alias("parts"))
-    meeting = F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("parts"))).alias("meeting")
-    met = pairs.join(parts, "a").select(meeting, "a", "b")
-    members = stored(
-        met.select("meeting", F.col("b").alias("set"), F.lit(True).alias("later"))
-        .unionByName(met.select("meeting", F.col("a").alias("set"), F.lit(False).alias("later")).distinct()), "members")
-    needed = stored(members.select("set").distinct().join(sets.select("set", F.col("least").alias("doc_id")), "set"), "needed")
+    """Pairs of similar sets that connect all similar sets among those that ``pairs`` connect."""
+    families = connected_components(pairs)
+    parts = families.groupBy("root").agg(F.floor(F.count(F.lit(1)) / PART + 1).alias("parts"))
+    own = F.pmod(F.xxhash64("node"), F.col("parts"))
+    placed = families.join(parts, "root").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    meeting = F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")
+    members = stored(placed.select(meeting, F.col("node").alias("set")), "members")
+    needed = stored(families.join(sets, families["node"] == sets["set"]).select("set", F.col("least").alias("doc_id")), "needed")
     texts = bloom.join_few(docs, needed, filter_bits).filter("set is not null").select("set", "text")
-    order = ("meeting", "later")
-    placed = members.join(texts, "set").repartition("meeting").sortWithinPartitions(*order)
-    return stored(placed.select(*order, "set", "text").mapInArrow(_confirmed, "a long, b long"), "links")
+    met = members.join(texts, "set").select("meeting", "set", "text").repartition("meeting").sortWithinPartitions("meeting")
+    return met.mapInArrow(_linked, "a long, b long")
 
 
 def _with_sketches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in ("a", "b"):
-        named = sets.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        named = sets.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), F.col("signature").alias(f"signature_{side}"))
         pairs = pairs.join(named, side)
     return pairs
 
 
+def _joining_pairs(lists: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Pairs that join families which ``pairs`` leave apart though some list holds both."""
+    roots = connected_components(pairs)
+    for name in ("set", "first"):
+        named = roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+        lists = lists.join(named, name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
+    lists = stored(lists.select("value", "set", F.col("set_root").alias("root"), (F.col("set_root") == F.col("first_root")).alias("main")), "lists")
+    mixed = lists.groupBy("value").agg(F.count_if("main").alias("n"), F.count_if(~F.col("main")).alias("others")).filter("others > 0")
+    parts = stored(mixed.select("value", F.floor(F.col("n") / PART + 1).alias("parts")), "parts")
+    # The main family of a list is dealt out; each part of it meets all others.
+    part = F.when(F.col("main"), F.array(F.pmod(F.xxhash64("set"), F.col("parts")))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
+    met = lists.join(parts, "value").select("set", "root", "value", F.explode(part).alias("part"))
+    met = met.join(sets.select("set", "size", "signature"), "set").select(F.xxhash64("value", "part").alias("meeting"), "set", "root", "size", "signature")
+    return met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_met, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs``.
 
@@ -196,37 +206,24 @@ def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> D
     """
     sc, id_type = docs.sparkSession.sparkContext, docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = stored(docs.mapInArrow(_sketched, f"doc_id {id_type}, n_shingles long, set long, sketch binary"), "sketches")
+    own = stored(docs.mapInArrow(_sketched, f"doc_id {id_type}, n_shingles long, set long, sketch binary, signature binary"), "sketches")
     sets = stored(
         own.filter("n_shingles > 0 and doc_id is not null").groupBy("set")
-        .agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")), "sets")
+        .agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("size"), *[F.first(c).alias(c) for c in ("sketch", "signature")]), "sets")
 
     counted = stored(sets.select("sketch").mapInArrow(_values, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).filter("n > 1"), "values")
     repeated, common = (sc.broadcast(bloom.seen(counted.filter(F.col("n") > n).select("value"), filter_bits)) for n in (1, COMMON))
     index = stored(sets.select("set", "sketch").mapInArrow(_listed(repeated, common), "value long, set long"), "index")
 
     firsts = stored(index.groupBy("value").agg(F.min("set").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "firsts")
-    listed = stored(index.join(firsts, "value"), "lists")
-    pairs = listed.filter("set <> first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
-    links = _links(docs, sets, stored(_with_sketches(pairs, sets).mapInArrow(_estimated, "a long, b long"), "pairs"), filter_bits)
-
-    roots = connected_components(links)
-    for name in ("set", "first"):
-        named = roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-        listed = listed.join(named, name, "left").withColumn(f"{name}_root", F.coalesce(f"{name}_root", name))
-    listed = stored(listed.select("value", "set", F.col("set_root").alias("root"), (F.col("set_root") == F.col("first_root")).alias("main")), "lists")
-    mixed = listed.groupBy("value").agg(F.count_if("main").alias("n"), F.count_if(~F.col("main")).alias("others")).filter("others > 0")
-    parts = stored(mixed.select("value", F.floor(F.col("n") / PART + 1).alias("parts")), "parts")
-    # The main group of a list is dealt out; each part of it meets all others.
-    part = F.when(F.col("main"), F.array(F.pmod(F.xxhash64("set"), F.col("parts")))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
-    met = listed.join(parts, "value").select("set", "root", "value", F.explode(part).alias("part"))
-    met = met.join(sets.drop("least"), "set").select(F.xxhash64("value", "part").alias("meeting"), "set", "root", "size", "sketch")
-    further = met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_met, "a long, b long")
-    further = stored(further.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    roots = connected_components(links.unionByName(_links(docs, sets, further, filter_bits)))
+    lists = stored(index.join(firsts, "value"), "lists")
+    pairs = lists.filter("set <> first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
+    pairs = stored(_with_sketches(pairs, sets).mapInArrow(_estimated, "a long, b long"), "pairs")
+    pairs = pairs.unionByName(stored(_joining_pairs(lists, sets, pairs), "pairs"))
+    roots = connected_components(_links(docs, sets, pairs, filter_bits))
 
     classes = sets.select("set", "least").join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     named = classes.join(classes.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("set", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
-    found = own.drop("sketch").join(stored(named, "classes"), "set", "left").select("doc_id", "n_shingles", component)
+    found = own.drop("sketch", "signature").join(stored(named, "classes"), "set", "left").select("doc_id", "n_shingles", component)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
