@@ -16,7 +16,7 @@ from tillstar.plans.oracle_sql import oracle_sql
 TABLES = ("legacy_users", "card_details", "store_responses", "products_csv", "date_details", "orders_table")
 ORDERED = {
     "top_sales_months", "top_year_months", "stores_by_country", "top_localities", "staff_by_country",
-    "store_type_share", "country_store_type_sales", "sale_gap_by_year", "sale_gap_by_year_notebook",
+    "store_type_share", "country_store_type_sales", "sale_gap_by_year", "sale_gap_by_year_notebook", "sales_trend",
 }
 
 

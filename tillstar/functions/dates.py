@@ -83,3 +83,9 @@ def calendar_day_ok(year: Column, month: Column, day: Column) -> Column:
 def calendar_day_text_ok(year: Column, month: Column, day: Column) -> Column:
     """:func:`calendar_day_ok` on integer texts; any unreadable part fails."""
     return calendar_day_ok(read_integer(year), read_integer(month), read_integer(day))
+
+
+def sale_time(year: Column, month: Column, day: Column, time: Column) -> Column:
+    """Zone-free time from whole numbers and a clock time; null if either isn't real. Seconds 60 and 61 run into the next minute."""
+    date = F.make_date(year.cast("int"), month.cast("int"), day.cast("int")).cast("timestamp_ntz")
+    return F.when(calendar_day_ok(year, month, day), date + F.make_dt_interval(secs=clock_seconds(time).cast("decimal(18,6)")))

@@ -21,6 +21,8 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 BARE_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # Price after the pound sign: optional minus, digits, optional fraction.
 PRICE_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+# The same with a comma before every group of three digits in the whole part.
+GROUPED_PRICE = r"^-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?$"
 
 
 def read_integer(c: Column) -> Column:
@@ -35,13 +37,15 @@ def read_decimal(c: Column) -> Column:
     return F.when(v.rlike(DECIMAL_TEXT), v.try_cast("double"))
 
 
-def parse_price(c: Column) -> Column:
+def parse_price(c: Column, grouped: bool = False) -> Column:
     """Price text with one optional leading pound sign, as a double.
 
     Negative prices pass; other currency signs, grouping commas, exponents
-    and words give null.
+    and words give null. With ``grouped``, commas between thousands pass.
     """
     v = F.regexp_replace(strip(c), "^£", "")
+    if grouped:
+        v = F.when(v.rlike(GROUPED_PRICE), F.replace(v, F.lit(","), F.lit(""))).otherwise(v)
     return F.when(v.rlike(PRICE_TEXT), v.try_cast("double"))
 
 

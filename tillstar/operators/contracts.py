@@ -9,11 +9,14 @@ map-only step that never shuffles.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstar.functions import checks, dates, numbers, text, uuids
 from tillstar.operators.validate import Contract, Field, Outcome, RawRow
+from tillstar.sources.rest import is_text
 
 
 def _present(v: Column) -> Column:
@@ -149,10 +152,10 @@ def store_contract(lenient: bool = False) -> Contract:
         return Outcome(F.lit(None).cast("string") if lenient else r["lat"], present)
 
     def locality(r: RawRow) -> Outcome:
-        return Outcome(text.strip(loc(r, "locality")), F.lit(True))
+        return Outcome(text.strip(loc(r, "locality")), is_text(r, "locality"))
 
     def staff(r: RawRow) -> Outcome:
-        v = numbers.staff_count(r["staff_numbers"])
+        v = F.when(is_text(r, "staff_numbers"), numbers.staff_count(r["staff_numbers"]))
         return Outcome(v, numbers.in_range(v, 0, 2**62))
 
     def latitude(r: RawRow) -> Outcome:
@@ -227,6 +230,22 @@ PRODUCTS = Contract(
     ),
 )
 
+
+
+def _grouped_price(r: RawRow) -> Outcome:
+    v = numbers.parse_price(r["product_price"], grouped=True)
+    return Outcome(v, _present(v))
+
+
+def _removed_any_spelling(r: RawRow) -> Outcome:
+    return _removed({"removed": F.regexp_replace(text.strip(r["removed"]), "^Still_available$", "Still_avaliable")})
+
+
+#: The product rules with two more forms allowed: prices with commas between thousands, and the state spelt right.
+PRODUCTS_AMENDED = replace(PRODUCTS, fields=tuple(
+    replace(f, rule={"product_price": _grouped_price, "removed": _removed_any_spelling}.get(f.name, f.rule)) for f in PRODUCTS.fields
+))
+
 # -- orders -------------------------------------------------------------------
 
 
@@ -263,6 +282,9 @@ ORDERS = Contract(
     ),
 )
 
+#: Orders whose line number is known, as merging them needs.
+ORDER_LINES = replace(ORDERS, fields=(_row_index("level_0"), *ORDERS.fields[1:]))
+
 # -- sale times ---------------------------------------------------------------
 
 

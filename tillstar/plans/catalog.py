@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import checks, dates, numbers, text, uuids
-from tillstar.operators import conform, integrity
+from tillstar.operators import conform, integrity, profile
 from tillstar.operators import contracts as C
 from tillstar.operators import validate as V
-from tillstar.plans import jobs, reports, star
+from tillstar.plans import deliveries, jobs, mart, reports, star
 from tillstar.plans.lateness import late_entries
+from tillstar.plans.replay import replay_rejects
 from tillstar.plans.star import Star, product_cells, store_records, with_weight_class
 from tillstar.session import warehouse_root
 from tillstar.sources import sinks
@@ -28,7 +29,8 @@ from tillstar.sources.database import read_table
 from tillstar.sources.delimited import read_csv
 from tillstar.sources.extracts import RAW_SCHEMAS, USER_TEXT, Extracts
 from tillstar.sources.pages import union_page_tables
-from tillstar.sources.rest import STORE_KEYS, parse_store_records, replay_responses
+from tillstar.sources.rest import STORE_KEYS, is_text, parse_store_records, replay_responses
+from tillstar.streaming.totals import start_store_totals, store_totals
 from tillstar.streaming.validate import file_stream, run_validation
 
 CARD_HEADER = ["card_number", "expiry_date", "card_provider", "date_payment_confirmed"]
@@ -208,7 +210,8 @@ def clean_card_number(spark, source):
 def clean_staff_count(spark, source):
     """Staff counts of fetched stores read from the digits of their text."""
     rec = _successful_records(spark, source)
-    return rec.select("store_number", numbers.staff_count(F.col("staff_numbers")).alias("staff_numbers"))
+    count = F.when(is_text(rec, "staff_numbers"), numbers.staff_count(F.col("staff_numbers")))
+    return rec.select("store_number", count.alias("staff_numbers"))
 
 
 def parse_price(spark, source):
@@ -536,7 +539,10 @@ def _star_tables(spark, source) -> dict[str, DataFrame]:
 def conform_star(spark, source):
     """Warehouse types of all six star tables applied and written; values that do not fit."""
     wh = _warehouse(spark, source, "conform_star")
-    return jobs.conform_star(spark, wh, _star_tables(spark, source))
+    # Each source is validated once, to load its table; types are counted and cast on what was loaded.
+    for name, table in _star_tables(spark, source).items():
+        sinks.overwrite_table(table, wh.table(name))
+    return jobs.conform_star(spark, wh, {name: spark.read.parquet(wh.table(name)) for name in jobs.STAR_TABLES})
 
 
 def primary_key_audit(spark, source):
@@ -637,6 +643,62 @@ def stream_clean_date_times(spark, source):
     return _stream_job(spark, source, "stream_clean_date_times", C.DATE_TIMES, "date_details")
 
 
+def stream_store_sales(spark, source):
+    """Each store's sales total, kept while orders arrive as a file stream; returns the totals after all input."""
+    stream = file_stream(spark, source, RAW_SCHEMAS["orders_table"], pattern="orders_table*.parquet")
+    folder = f"{warehouse_root(spark, source, 'stream_store_sales')}/{C.ORDERS.fingerprint(stream)}"
+    start_store_totals(stream, clean_products(spark, source), folder).awaitTermination()
+    return store_totals(spark, folder)
+
+
+# -- deliveries, the sales mart and what is read from it ---------------------------------
+
+
+def merge_orders(spark, source):
+    """The order extract merged into the fact, which holds each order line once."""
+    raw = _x(spark, source).orders()
+    wh = jobs.Warehouse(f"{warehouse_root(spark, source, 'merge_orders')}/{C.ORDER_LINES.fingerprint(raw)}")
+    deliveries.merge_delivery(spark, raw, wh, "extract")
+    return deliveries.read_fact(spark, wh)
+
+
+def build_sales_mart(spark, source):
+    """One wide row for each order line, written as a warehouse table, for analysts and exports."""
+    wh, s = _warehouse(spark, source, "build_sales_mart"), _star(spark, source)
+    found = mart.lookups(s.users(), s.cards(), s.stores(), s.products(), s.date_times())
+    for key, values in found.items():
+        # Joins with stored tables can be split where a key is held by very many lines.
+        sinks.overwrite_table(values, wh.table(f"lookup_{key}"))
+        found[key] = spark.read.schema(values.schema).parquet(wh.table(f"lookup_{key}"))
+    sinks.overwrite_table(mart.sales_mart(merge_orders(spark, source), found), wh.table("sales_mart"))
+    return spark.read.parquet(wh.table("sales_mart"))
+
+
+def customer_sales(spark, source):
+    """What each customer has bought and when, to find the best and the lapsed customers."""
+    s = _star(spark, source)
+    return mart.customer_sales(s.users(), deliveries.one_row_for_each_line(s.orders()), s.products(), s.date_times())
+
+
+def sales_trend(spark, source):
+    """Sales of every month against the same month a year earlier."""
+    s = _star(spark, source)
+    return reports.sales_trend(s.orders(), s.products(), s.date_times())
+
+
+def replay_product_rejects(spark, source, contract=C.PRODUCTS_AMENDED):
+    """Products that were quarantined and pass the amended rules; they join dim_products."""
+    wh = _warehouse(spark, source, "replay_product_rejects")
+    jobs.load_products(spark, product_cells(_x(spark, source).products()), wh)
+    return replay_rejects(spark, contract, wh, "dim_products", RAW_SCHEMAS["products_csv"], with_weight_class)
+
+
+def source_profile(spark, source):
+    """Row, null, placeholder and distinct counts of every column of the six extracts, uncleaned."""
+    x = _x(spark, source)
+    return reduce(DataFrame.unionByName, [profile.profile_columns(x.read(name), name) for name in RAW_SCHEMAS])
+
+
 # -- late entries and tables without rules of their own -------------------------------
 
 

@@ -764,6 +764,70 @@ CONFORM_STAR = (
     + " UNION ALL ".join(_target_row(*t) for t in _TARGETS)
 )
 
+# -- deliveries, the sales mart and what is read from it ---------------------------------
+
+MERGE_ORDERS = f"SELECT DISTINCT * FROM ({CLEAN_ORDERS})"
+
+_PRICE = "product_price::DECIMAL(18, 2)"
+
+STREAM_STORE_SALES = f"""
+SELECT store_code, count(*) AS numbers_of_sales, coalesce(sum({_PRICE} * product_quantity), 0)::DECIMAL(38, 4) AS total_sales
+FROM ({CLEAN_ORDERS}) JOIN ({CLEAN_PRODUCTS}) USING (product_code) GROUP BY store_code
+"""
+
+
+def _agreed(table: str, key: str, **values: str) -> str:
+    """A sub-query with one row for each key; a value counts if all rows with that key have it."""
+    columns = ", ".join(
+        f"CASE WHEN count({v}) = count(*) AND count(DISTINCT {v}) = 1 THEN any_value({v}) END AS {name}" for name, v in values.items()
+    )
+    return f"(SELECT {key}, {columns} FROM ({table}) GROUP BY {key})"
+
+
+_SALE_TIME = f"""CASE WHEN {_day_ok('year::VARCHAR', 'month::VARCHAR', 'day::VARCHAR')} AND {_clock_ok('timestamp')}
+    THEN make_date(year::INTEGER, month::INTEGER, day::INTEGER)::TIMESTAMP
+        + to_hours(split_part(timestamp, ':', 1)::INTEGER) + to_minutes(split_part(timestamp, ':', 2)::INTEGER)
+        + to_seconds(split_part(timestamp, ':', 3)::INTEGER) END"""
+
+BUILD_SALES_MART = f"""
+SELECT level_0, sale_time, user_uuid, customer_country_code, card_provider, store_code, store_type, store_country_code,
+       product_code, category, product_quantity, (price * product_quantity)::DECIMAL(38, 4) AS sales
+FROM ({MERGE_ORDERS})
+LEFT JOIN {_agreed(CLEAN_DATE_TIMES, 'date_uuid', sale_time=_SALE_TIME)} USING (date_uuid)
+LEFT JOIN {_agreed(CLEAN_USERS, 'user_uuid', customer_country_code='country_code')} USING (user_uuid)
+LEFT JOIN {_agreed(CLEAN_CARDS, 'card_number', card_provider='card_provider')} USING (card_number)
+LEFT JOIN {_agreed(CLEAN_STORES_LENIENT, 'store_code', store_type='store_type', store_country_code='country_code')} USING (store_code)
+LEFT JOIN {_agreed(CLEAN_PRODUCTS, 'product_code', category='category', price=_PRICE)} USING (product_code)
+"""
+
+CUSTOMER_SALES = f"""
+SELECT user_uuid, count(level_0) AS numbers_of_sales, coalesce(sum(product_quantity), 0)::DECIMAL(38, 2) AS units,
+       coalesce(sum(sales), 0)::DECIMAL(38, 4) AS total_sales, min(sale_time) AS first_sale, max(sale_time) AS last_sale
+FROM (SELECT DISTINCT user_uuid FROM ({CLEAN_USERS})) LEFT JOIN ({BUILD_SALES_MART}) USING (user_uuid) GROUP BY user_uuid
+"""
+
+SALES_TREND = f"""
+WITH sold AS (SELECT make_date(year::INTEGER, month::INTEGER, 1) AS month_start, sum(sales) AS sales FROM ({_SALES}) GROUP BY ALL),
+     months AS (SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start FROM sold),
+     every AS (SELECT month_start, coalesce(sales, 0)::DECIMAL(38, 4) AS total_sales FROM months LEFT JOIN sold USING (month_start))
+SELECT now.month_start, now.total_sales, past.total_sales AS previous_year_sales,
+       CASE WHEN past.total_sales > 0 THEN
+           round(100 * (now.total_sales - past.total_sales)::DOUBLE / past.total_sales::DOUBLE, 2)::DECIMAL(38, 2) END AS change_percent
+FROM every now LEFT JOIN every past ON past.month_start = now.month_start - INTERVAL 1 YEAR ORDER BY now.month_start
+"""
+
+#: Only rows that the amended rules read differently: none of them passed before.
+_REPRICED = f"""(SELECT * REPLACE (
+        CASE WHEN regexp_full_match({_strip('product_price')}, '£?-?[0-9]{{1,3}}(,[0-9]{{3}})+([.][0-9]+)?')
+            THEN replace(product_price, ',', '') ELSE product_price END AS product_price,
+        CASE WHEN {_strip('removed')} = 'Still_available' THEN 'Still_avaliable' ELSE removed END AS removed)
+    FROM {_PRODUCT_CELLS} WHERE product_price LIKE '%,%' OR {_strip('removed')} = 'Still_available')"""
+
+REPLAY_PRODUCT_REJECTS = f"""
+SELECT *, CASE WHEN weight < 2 THEN 'Light' WHEN weight < 40 THEN 'Mid_Sized' WHEN weight < 140 THEN 'Heavy' ELSE 'Truck_Required' END AS weight_class
+FROM ({CLEAN_PRODUCTS.replace(_PRODUCT_CELLS, _REPRICED)})
+"""
+
 
 def oracle_sql() -> dict[str, str]:
     """Query name to its DuckDB statement."""
@@ -836,4 +900,10 @@ def oracle_sql() -> dict[str, str]:
         "stream_clean_date_times": CLEAN_DATE_TIMES,
         "build_star": BUILD_STAR,
         "conform_star": CONFORM_STAR,
+        "merge_orders": MERGE_ORDERS,
+        "stream_store_sales": STREAM_STORE_SALES,
+        "build_sales_mart": BUILD_SALES_MART,
+        "customer_sales": CUSTOMER_SALES,
+        "sales_trend": SALES_TREND,
+        "replay_product_rejects": REPLAY_PRODUCT_REJECTS,
     }

@@ -84,6 +84,23 @@ def top_year_months(orders: DataFrame, products: DataFrame, dates: DataFrame, k:
     )
 
 
+def sales_trend(orders: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
+    """Sales of every month, months without any included, against the same month a year earlier."""
+    month = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1)).alias("month_start")
+    sales = _sales_by_date_part(orders, products, dates, ["year", "month"]).select(month, "total_sales")
+    ends = sales.agg(F.min("month_start").alias("first"), F.max("month_start").alias("last")).where("first is not null")
+    months = ends.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month_start"))
+    # From here on there is one row for each month, some hundreds in all.
+    every = months.join(sales, "month_start", "left").select("month_start", F.coalesce("total_sales", F.lit(0)).cast(SALES).alias("total_sales"))
+    before = F.lag("total_sales", 12).over(Window.orderBy("month_start"))
+    now, then = F.col("total_sales"), F.col("previous_year_sales")
+    # Hundredths of a percent in whole numbers: exact, and half a hundredth goes away from zero.
+    twice = F.abs(now - then) * 20000 + then
+    whole = (twice - twice % (then * 2)) / (then * 2)
+    change = F.when(then > 0, (F.signum(now - then).cast("int") * whole / 100).cast("decimal(38,2)"))
+    return every.withColumn("previous_year_sales", before).withColumn("change_percent", change).orderBy("month_start")
+
+
 def _channel(store_code):
     return F.when(store_code.startswith("WEB"), F.lit("Web")).otherwise(F.lit("Offline"))
 

@@ -18,10 +18,10 @@ Two ways to obtain the same records:
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,8 @@ STORE_KEYS = (
     "index", "address", "longitude", "lat", "locality", "store_code", "staff_numbers",
     "opening_date", "store_type", "latitude", "country_code", "continent",
 )
+#: Keys whose values count only if they were sent as text.
+TEXT_KEYS = ("locality", "staff_numbers")
 BODY_SCHEMA = T.StructType([T.StructField(k, T.StringType(), True) for k in STORE_KEYS])
 
 FETCH_SCHEMA = T.StructType(
@@ -119,21 +121,25 @@ def latest_successful(responses: DataFrame) -> DataFrame:
 
 
 def parse_store_records(df: DataFrame, body: str = "body") -> DataFrame:
-    """Body keys as text columns (JSON null and missing keys as null) plus ``present_keys``.
+    """Body keys as text columns (JSON null and missing keys as null), plus ``present_keys`` and ``other_keys``.
 
     Numbers keep their JSON text (``3``), so every value stays exactly as
-    sent; the contracts decide what is readable. The staff count has to be
-    text: a JSON number there is read as null.
+    sent; the contracts decide what is readable. ``other_keys`` names those of
+    ``TEXT_KEYS`` whose value was sent as something else than text.
     """
     parsed = F.from_json(F.col(body), BODY_SCHEMA)
     keys = F.json_object_keys(F.col(body))
-    staff = F.try_variant_get(F.try_parse_json(F.col(body)), "$.staff_numbers", "variant")
-    not_text = F.coalesce(F.schema_of_variant(staff) != "STRING", F.lit(False))
-    values = {k: parsed.getField(k) for k in STORE_KEYS}
-    values["staff_numbers"] = F.when(~not_text, values["staff_numbers"])
+    sent = {k: F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col(body)), f"$.{k}", "variant")) for k in TEXT_KEYS}
+    other = F.array_compact(F.array(*[F.when(~kind.isin("STRING", "VOID"), F.lit(k)) for k, kind in sent.items()]))
     others = [c for c in df.columns if c != body]
     return df.select(
         *others,
-        *[value.alias(k) for k, value in values.items()],
+        *[parsed.getField(k).alias(k) for k in STORE_KEYS],
         F.coalesce(keys, F.array().cast("array<string>")).alias("present_keys"),
+        other.alias("other_keys"),
     )
+
+
+def is_text(row: Mapping[str, Column], key: str) -> Column:
+    """Whether one of ``TEXT_KEYS`` was sent as text or null; ``row`` is a parsed record."""
+    return ~F.array_contains(row["other_keys"], key)
