@@ -17,9 +17,10 @@ from tillstar.plans import catalog, jobs, reports
 from tillstar.plans.lateness import late_entries
 from tillstar.plans.star import clean_orders, clean_stores
 from tillstar.session import warehouse_root
+from tillstar.sources.database import read_table
 from tillstar.sources.extracts import RAW_SCHEMAS, Extracts
 from tillstar.sources.json_document import read_column_document
-from tillstar.sources.rest import fetch_records
+from tillstar.sources.rest import fetch_records, parse_store_records, replay_responses
 from tillstar.streaming.validate import file_stream, run_validation
 
 
@@ -142,3 +143,37 @@ def test_a_table_without_rules_is_loaded_by_the_callers(spark, data_root):
     assert len(found) == spark.read.parquet(f"{data_root}/odd/orders.parquet").count()
     assert all((r.side == "valid") == (r.failed_fields == []) for r in found)
     assert {r.side for r in found} == {"valid", "rejected"}
+
+
+def test_numbers_stay_readable_in_a_fetch_but_are_no_text_for_a_store(spark):
+    responses = _stores(spark, {}, {"staff_numbers": 30}, {"locality": 7}, {"locality": None})
+    fetched = {r.store_number: r for r in parse_store_records(replay_responses(responses)).collect()}
+    assert fetched[1].staff_numbers == "30" and fetched[2].locality == "7"
+    for lenient in (False, True):
+        assert sorted(r["index"] for r in clean_stores(responses, lenient).collect()) == [0, 3]
+
+
+def test_a_database_table_is_read_in_ranges_that_cover_it():
+    class Reader:
+        """Stands in for a database connection: answers the query for bounds and notes the read."""
+
+        def jdbc(self, url, table, **options):
+            self.read = (url, table, options)
+            return self
+
+        def select(self, *_):
+            return self
+
+        def first(self):
+            return self.bounds
+
+    class Session:
+        read = Reader()
+
+    Session.read.bounds = (3, 90)
+    read_table(Session, "orders", url="jdbc:x", partition_column="level_0", num_partitions=4)
+    *_, options = Session.read.read
+    assert (options["column"], options["lowerBound"], options["upperBound"], options["numPartitions"]) == ("level_0", 3, 91, 4)
+    Session.read.bounds = (None, None)
+    read_table(Session, "orders", url="jdbc:x", partition_column="level_0", num_partitions=4)
+    assert "column" not in Session.read.read[2]

@@ -20,11 +20,13 @@ def profile_columns(df: DataFrame, name: str) -> DataFrame:
     """
     def counts(f: T.StructField):
         c = F.col(f"`{f.name}`")
+        # The sketch leaves out empty texts, so no text may be empty.
+        marked = F.concat(F.lit("="), c.cast("string"))
         missing = F.count_if(strip(c).isin(*MISSING_TOKENS)) if isinstance(f.dataType, T.StringType) else F.lit(0)
         return F.struct(
             F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.count(F.lit(1)).alias("input_rows"),
             F.count(c).alias("non_null_rows"), missing.cast("long").alias("placeholder_rows"),
-            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), F.lit(PRECISION))), F.lit(0)).cast("double").alias("distinct_values"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(marked, F.lit(PRECISION))), F.lit(0)).cast("double").alias("distinct_values"),
         )
 
     return df.agg(F.array(*[counts(f) for f in df.schema]).alias("columns")).select(F.inline("columns"))

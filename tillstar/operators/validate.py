@@ -167,6 +167,10 @@ class Contract:
             return F.col(_quote(self.row_id))
         return F.xxhash64(*[F.col(_quote(c)) for c in raw_columns])
 
+    def key_name(self, raw_columns: list[str]) -> str:
+        """Name of the column that :meth:`row_key` fills."""
+        return self.row_id if self.row_id and self.row_id in raw_columns else "row_id"
+
     def error_records(self, annotated: DataFrame, raw_columns: list[str]) -> DataFrame:
         """One record per failing field of each rejected row, with the raw input."""
         row = {c: F.col(_quote(c)) for c in raw_columns}
@@ -183,9 +187,8 @@ class Contract:
                     ),
                 )
             )
-        key_name = self.row_id if self.row_id and self.row_id in raw_columns else "row_id"
         return annotated.where(~F.col(VALID)).select(
-            self.row_key(raw_columns).alias(key_name),
+            self.row_key(raw_columns).alias(self.key_name(raw_columns)),
             F.inline(F.array_compact(F.array(*items))),
         )
 

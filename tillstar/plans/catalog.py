@@ -21,7 +21,7 @@ from tillstar.operators import contracts as C
 from tillstar.operators import validate as V
 from tillstar.plans import deliveries, jobs, mart, reports, star
 from tillstar.plans.lateness import late_entries
-from tillstar.plans.replay import replay_rejects
+from tillstar.plans.replay import Replay
 from tillstar.plans.star import Star, product_cells, store_records, with_weight_class
 from tillstar.session import warehouse_root
 from tillstar.sources import sinks
@@ -689,8 +689,10 @@ def sales_trend(spark, source):
 def replay_product_rejects(spark, source, contract=C.PRODUCTS_AMENDED):
     """Products that were quarantined and pass the amended rules; they join dim_products."""
     wh = _warehouse(spark, source, "replay_product_rejects")
+    replay = Replay(spark, contract, wh, "dim_products", RAW_SCHEMAS["products_csv"], with_weight_class)
+    replay.resume()
     jobs.load_products(spark, product_cells(_x(spark, source).products()), wh)
-    return replay_rejects(spark, contract, wh, "dim_products", RAW_SCHEMAS["products_csv"], with_weight_class)
+    return replay.run()
 
 
 def source_profile(spark, source):
@@ -726,5 +728,6 @@ PURCHASES = V.Contract("purchases", (
 def custom_contract(spark, source, table="orders", contract=PURCHASES):
     """Load any table by a contract of the caller's, and tell each row's side and failing fields."""
     raw = spark.read.parquet(f"{source.rstrip('/')}/{table}.parquet")
-    jobs.process_dataset(spark, contract, raw, _warehouse(spark, source, "custom_contract"), table)
-    return V.validate_split(contract, raw, key=contract.row_id)
+    wh = _warehouse(spark, source, "custom_contract")
+    jobs.process_dataset(spark, contract, raw, wh, table, verdicts=True)
+    return spark.read.parquet(wh.verdicts(contract.dataset))

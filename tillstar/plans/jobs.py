@@ -29,6 +29,7 @@ from tillstar.sources import sinks
 from tillstar.sources.rest import replay_responses
 
 SIDE = "tillstar_side"
+KEY = "tillstar_key"
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,9 @@ class Warehouse:
     def errors(self, dataset: str) -> str:
         return f"{self.root}/errors/{dataset}"
 
+    def verdicts(self, dataset: str) -> str:
+        return f"{self.root}/verdicts/{dataset}"
+
     def staging(self, dataset: str) -> str:
         return f"{self.root}/staging/{dataset}"
 
@@ -72,10 +76,12 @@ def process_dataset(
     warehouse: Warehouse,
     table: str,
     finish: Callable[[DataFrame], DataFrame] | None = None,
+    verdicts: bool = False,
 ) -> DatasetCounts:
     """Validate ``raw``, load its valid rows into ``table`` and quarantine the rest.
 
-    ``finish`` may add derived columns to the valid rows before loading.
+    ``finish`` may add derived columns to the valid rows before loading. With
+    ``verdicts``, each row's key, side and failing fields are written too.
     Returns the counts observed on the single pass over the input.
     """
     dataset = contract.dataset
@@ -90,6 +96,8 @@ def process_dataset(
         if f.name in raw_columns or f.name.startswith(VALUE) else F.col(f.name)
         for f in annotated.schema
     ]
+    if verdicts:
+        kept.append(contract.row_key(raw_columns).alias(KEY))
     staged_schema = annotated.select(*kept).schema.add(SIDE, "string")
     (
         annotated.observe(
@@ -111,6 +119,10 @@ def process_dataset(
     rejected_part = staged.where(F.col(SIDE) == "rejected")
     sinks.write_quarantine(contract.rejected_rows(rejected_part, raw_columns), warehouse.rejects(dataset))
     sinks.write_records(contract.error_records(rejected_part, raw_columns), warehouse.errors(dataset))
+    if verdicts:
+        key = F.col(KEY).alias(contract.key_name(raw_columns))
+        told = staged.select(key, F.col(SIDE).alias("side"), contract.failed_fields().alias("failed_fields"))
+        sinks.write_records(told, warehouse.verdicts(dataset))
     sinks.delete_own(spark, staged_path)
     input_rows = int(counts.get("input_rows") or 0)
     valid_rows = int(counts.get("valid_rows") or 0)
