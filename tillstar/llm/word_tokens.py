@@ -87,7 +87,7 @@ class WordEncoder:
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         pieces = _PIECE.findall(text.lower())
-        sizes = np.array([*map(len, pieces if text.isascii() else map(str.encode, pieces))])
+        sizes = np.array([*map(len, pieces if text.isascii() else map(str.encode, pieces))], np.int64)
         data = np.frombuffer("".join(pieces).encode(), np.uint8)
         ends = np.cumsum(sizes) - 1
         gap = np.zeros(len(sizes), bool)
