@@ -11,6 +11,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -288,3 +289,24 @@ def test_repeated_rows_leave_one(docs):
 ])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_long_texts_are_learned_from(spark):
+    long = {"en": "the cat and the dog went to the house of the king ", "de": "der hund und die katze gingen in das haus des königs "}
+    docs = spark.createDataFrame([(i, t * 450, lang) for i in range(40) for lang, t in [[*long.items()][i % 2]]], f"{SCHEMA}, lang string")
+    assert all(r.lang == r.lang_pred for r in language_id.identify(docs).join(docs.select("doc_id", "lang"), "doc_id").collect())
+    labels = docs.selectExpr("doc_id", "cast(lang = 'en' as int) as label")
+    assert len({round(r.score, 3) for r in quality_net.score(docs, labels).collect()}) > 1
+
+
+def test_pieces_of_white_space_and_special_tokens(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["\xa0", "\u3000 \x85", "", None, "<|endoftext|>\xa0", "a\xa0b <|endoftext|>"]
+    for part in (texts, texts[:1]):
+        packed = packing.pack_documents(spark.createDataFrame([*enumerate(part)], SCHEMA).coalesce(1), path).collect()
+        ids = {i: [*library.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(part)}
+        expected = {i: (len(x), zlib.crc32(b"".join(n.to_bytes(4, "little") for n in x))) for i, x in ids.items()}
+        assert {r.doc_id: (r.length, r.ids_crc32) for r in packed} == expected
