@@ -19,10 +19,11 @@ from tillstar.functions import checks, dates, numbers, text, uuids
 from tillstar.operators import conform, integrity, profile
 from tillstar.operators import contracts as C
 from tillstar.operators import validate as V
-from tillstar.plans import deliveries, jobs, mart, reports, star
+from tillstar.plans import deliveries, jobs, mart, reports, star, upload
 from tillstar.plans.lateness import late_entries
 from tillstar.plans.replay import Replay
 from tillstar.plans.star import Star, product_cells, store_records, with_weight_class
+from tillstar.plans.upload import Database, FolderDatabase
 from tillstar.session import warehouse_root
 from tillstar.sources import sinks
 from tillstar.sources.database import read_table
@@ -545,6 +546,14 @@ def conform_star(spark, source):
     return jobs.conform_star(spark, wh, {name: spark.read.parquet(wh.table(name)) for name in jobs.STAR_TABLES})
 
 
+def upload_star(spark, source, database: Database | None = None):
+    """The conformed star uploaded to ``database`` (a folder by default) with its keys; one row for each key."""
+    conform_star(spark, source)
+    conformed = _warehouse(spark, source, "conform_star").conformed
+    star_tables = {name: spark.read.parquet(conformed(name)) for name in jobs.STAR_TABLES}
+    return upload.upload_star(spark, star_tables, database or FolderDatabase(_warehouse(spark, source, "upload_star")))
+
+
 def primary_key_audit(spark, source):
     """Dimension keys that are null or repeated."""
     return jobs.audit_primary_keys(_star_tables(spark, source))
