@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-CACHE = 700_000
+CACHE = 300_000
 _NEVER = 1 << 60
 #: Stands for the last token of the empty prefix.
 _START = 1 << 30
@@ -71,9 +71,6 @@ class Merges:
         for token, i in ids.items():
             self.text[i] = plain(token)
         self.size = [len(t) for t in self.text]
-        self.bytes = [t.removesuffix(_END).encode("latin-1") if t else b"" for t in self.text]
-        for content, i in self.special.items():
-            self.bytes[i] = content.encode()
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.rank: dict[tuple[int, int], int] = {}
         parts: dict[int, tuple[int, int, int]] = {}
@@ -209,8 +206,18 @@ class ByteLevelEncoder:
         parts = (np.int32(special[p]).tobytes() if p in special else self._ordinary(p) for p in self.special.split(text) if p)
         return np.frombuffer(b"".join(parts), np.int32)
 
+
+class ByteLevelDecoder:
+    """Texts from ids; needs no more than the bytes of each token."""
+
+    def __init__(self, vocabulary: str):
+        spec, alphabet = json.loads(vocabulary), _byte_alphabet()
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.bytes = {i: bytes(alphabet[c] for c in token) for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.bytes.update((i, content.encode()) for content, i in special.items())
+
     def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.merges.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
 _built: dict[tuple[type, str], object] = {}
@@ -257,12 +264,11 @@ def decode(tokens: DataFrame, vocabulary_path: str) -> DataFrame:
     names = others.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = in_task(ByteLevelEncoder, vocabulary.value)
+        decoder = in_task(ByteLevelDecoder, vocabulary.value)
         for batch in batches:
-            texts = [encoder.decode(x.values.to_numpy().tolist() if x.is_valid else ()) for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array(texts, pa.string())], [*names, "text"]
-            )
+            for rows in slices(batch):
+                texts = [decoder.decode(x.values.to_numpy().tolist() if x.is_valid else ()) for x in rows.column("ids")]
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in names), pa.array(texts, pa.string())], [*names, "text"])
 
     schema = StructType([*others.schema, StructField("text", StringType())])
     return tokens.select(*names, "ids").mapInArrow(run, schema)
