@@ -29,6 +29,8 @@ from tillstar.llm.hashing import mix
 DEFAULT_BITS = 1 << 27
 PROBES = 4
 SEGMENTS = 16
+#: Keys that are looked up at once.
+PART = 1 << 17
 _U = np.uint64
 
 
@@ -57,8 +59,12 @@ def _unpacked(data: bytes) -> Filter:
 
 def contains(held: Filter, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be in the filter; never false for a key that is."""
-    at, mask = _place(keys, len(held.words))
-    return (held.words[at] & mask) == mask
+    out = np.empty(len(keys), bool)
+    # In parts, since looking up takes several times the space of the keys.
+    for start in range(0, len(keys), PART):
+        at, mask = _place(keys[start : start + PART], len(held.words))
+        out[start : start + PART] = (held.words[at] & mask) == mask
+    return out
 
 
 class _Filling:

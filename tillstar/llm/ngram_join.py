@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm import bloom
+from tillstar.llm.bpe import slices
 from tillstar.llm.components import connected_components
 from tillstar.llm.hashing import Prefix, counts_to_bounds, mix, ranges, text_blocks, word_hashes, words
 from tillstar.llm.storage import stored
@@ -41,6 +42,8 @@ BINS = 64
 HISTOGRAM_SIZE = 4096
 #: Sets of a family that meet in one task, twice over; larger families are compared part by part.
 PART = 4096
+#: Documents whose sets a task holds at once.
+ROWS = 2000
 _U = np.uint64
 
 
@@ -107,7 +110,7 @@ def _uncounted(frequent):
     """The prefix shingles that lie beyond those counted first; the prefix of another set may hold them too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in slices(whole, ROWS)):
             sets, places = _prefix_sets(batch, frequent.value)
             found = [s[at[at >= _looked_up(len(s))]] for s, at in zip(sets.values(), places)]
             yield pa.RecordBatch.from_pydict({"shingle": np.concatenate([*found, np.zeros(0, _U)]).view(np.int64)})
@@ -119,7 +122,7 @@ def _prefixes(frequent, repeated):
     """The prefix shingles of each set that another set may share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in slices(whole, ROWS)):
             sets, places = _prefix_sets(batch, frequent.value)
             if not sets:
                 continue
@@ -188,7 +191,7 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _chosen_sets(wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in slices(whole, ROWS)):
             sets = {set_id(s): s for _, s in shingle_sets(batch)}
             numbers = np.fromiter(sets, np.int64, len(sets))
             hit = bloom.contains(wanted.value, numbers)
