@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm import bloom
+from tillstar.llm.bpe import slices
 from tillstar.llm.hashing import Prefix, ranges, text_blocks, word_hashes, words
 from tillstar.llm.storage import stored
 
@@ -32,6 +33,8 @@ PERIOD = 13
 #: Every number modulo 13 is a difference of two of these.
 COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
+#: Documents whose windows a task holds at once.
+ROWS = 1000
 
 
 def _windows(batch: pa.RecordBatch):
@@ -62,13 +65,13 @@ def _anchor_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _candidates(repeated):
     """Hash and place of each window that holds an anchor found twice.
 
-    ``later`` tells that the window also starts earlier within the batch, which
-    settles it. So a passage that a third of all documents hold leaves each
-    batch once.
+    ``later`` tells that the window also starts earlier within the same run of rows,
+    which settles it. So a passage that a third of all documents hold leaves each
+    run once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows for whole in batches for rows in slices(whole, ROWS)):
             parts = []
             for block, found, prefix, place, left in _windows(batch):
                 at, keys = _anchors(prefix, place, left)
@@ -103,7 +106,7 @@ def _later(places: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (rows for whole in batches for rows in slices(whole, ROWS)):
         kept, sizes, removed = [], [], []
         for text, starts in zip(batch.column("text"), batch.column("starts")):
             found = text.as_py().encode().split()
