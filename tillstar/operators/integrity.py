@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import digits_only
@@ -82,12 +82,8 @@ def foreign_key_audit(fact: DataFrame, links: list[tuple[str, str, DataFrame, st
     )
 
 
-def card_key_mismatch(fact: DataFrame, cards: DataFrame) -> DataFrame:
-    """Fact card numbers that match no card, split by whether digits-only matching would.
-
-    ``orphan_rows`` counts fact rows and ``orphan_values`` distinct card
-    numbers, for each value of ``repairable`` that occurs.
-    """
+def orphan_cards(fact: DataFrame, cards: DataFrame) -> DataFrame:
+    """Fact card numbers that match no card, with their fact ``rows``, their digits (``key``) and whether those match one."""
     card_keys = cards.select(F.col("card_number").alias("key")).distinct()
     counted = (
         fact.where(F.col("card_number").isNotNull())
@@ -97,35 +93,40 @@ def card_key_mismatch(fact: DataFrame, cards: DataFrame) -> DataFrame:
     orphans = _anti(counted, card_keys.withColumnRenamed("key", "card_number"), ["card_number"], "rows")
     digits = orphans.withColumn("key", digits_only(F.col("card_number")))
     flagged = digits.join(card_keys.withColumn("hit", F.lit(True)), "key", "left")
-    return flagged.groupBy(F.coalesce(F.col("hit"), F.lit(False)).alias("repairable")).agg(
+    return flagged.select("card_number", "rows", "key", F.coalesce("hit", F.lit(False)).alias("repairable"))
+
+
+def card_key_mismatch(fact: DataFrame, cards: DataFrame) -> DataFrame:
+    """Fact card numbers that match no card, split by whether digits-only matching would.
+
+    ``orphan_rows`` counts fact rows and ``orphan_values`` distinct card
+    numbers, for each value of ``repairable`` that occurs.
+    """
+    return orphan_cards(fact, cards).groupBy("repairable").agg(
         F.sum("rows").cast("long").alias("orphan_rows"),
         F.count(F.lit(1)).cast("long").alias("orphan_values"),
     )
 
 
+def add_missing_keys(dimension: DataFrame, key: str, fact: DataFrame, defaults: dict[str, Column] | None = None) -> DataFrame:
+    """``dimension`` plus one placeholder row for each distinct fact ``key`` that it lacks.
+
+    A placeholder's other columns hold their value in ``defaults``, or null.
+    """
+    keys = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    missing = _anti(keys, dimension.select(key), [key], "rows").select(key)
+    values = {**(defaults or {}), key: F.col(key)}
+    placeholders = missing.select([values.get(c, F.lit(None)).cast(t).alias(c) for c, t in dimension.dtypes])
+    return dimension.unionByName(placeholders)
+
+
 def add_unknown_members(stores: DataFrame, fact: DataFrame) -> DataFrame:
     """Stores plus one placeholder per distinct fact store code they lack.
 
     A placeholder has text fields ``Unknown``, numbers 0 and a null opening
     date and ``lat``, so inner joins of the fact keep its sales.
     """
-    codes = (
-        fact.where(F.col("store_code").isNotNull())
-        .groupBy("store_code")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    missing = _anti(codes, stores.select("store_code"), ["store_code"], "rows").select("store_code")
-    types = dict(stores.dtypes)
-    defaults = {
-        "index": F.lit(0), "address": F.lit("Unknown"), "longitude": F.lit(0.0),
-        "lat": F.lit(None), "locality": F.lit("Unknown"), "staff_numbers": F.lit(0),
-        "opening_date": F.lit(None), "store_type": F.lit("Unknown"), "latitude": F.lit(0.0),
-        "country_code": F.lit("Unknown"), "continent": F.lit("Unknown"),
-    }
-    placeholders = missing.select(
-        [
-            (F.col("store_code") if c == "store_code" else defaults.get(c, F.lit(None))).cast(types[c]).alias(c)
-            for c in stores.columns
-        ]
-    )
-    return stores.unionByName(placeholders)
+    texts = ("address", "locality", "store_type", "country_code", "continent")
+    numbers = ("index", "longitude", "staff_numbers", "latitude")
+    defaults = {c: F.lit("Unknown") for c in texts} | {c: F.lit(0) for c in numbers}
+    return add_missing_keys(stores, "store_code", fact, defaults)

@@ -19,7 +19,7 @@ from tillstar.functions import checks, dates, numbers, text, uuids
 from tillstar.operators import conform, integrity, profile
 from tillstar.operators import contracts as C
 from tillstar.operators import validate as V
-from tillstar.plans import deliveries, jobs, mart, reports, star, upload
+from tillstar.plans import deliveries, jobs, mart, related, repair, reports, star, upload
 from tillstar.plans.lateness import late_entries
 from tillstar.plans.replay import Replay
 from tillstar.plans.star import Star, product_cells, store_records, with_weight_class
@@ -576,6 +576,13 @@ def add_unknown_members(spark, source):
     return integrity.add_unknown_members(s.stores(), s.orders())
 
 
+def repair_star(spark, source):
+    """The star rewritten with unique dimension keys and no unknown fact keys; what that took, for each dimension."""
+    wh = _warehouse(spark, source, "repair_star")
+    jobs.load_star(spark, _sources(spark, source), wh)
+    return repair.repair_star(spark, {name: spark.read.parquet(wh.table(name)) for name in jobs.STAR_TABLES}, wh)
+
+
 # -- counts -----------------------------------------------------------------------
 
 _DATASETS = (
@@ -689,6 +696,18 @@ def customer_sales(spark, source):
     return mart.customer_sales(s.users(), deliveries.one_row_for_each_line(s.orders()), s.products(), s.date_times())
 
 
+def store_review(spark, source):
+    """Every store's sales, staff and nearest other store, to choose which to close."""
+    s = _star(spark, source)
+    return mart.store_review(s.stores(), deliveries.one_row_for_each_line(s.orders()), s.products(), s.date_times())
+
+
+def related_products(spark, source, k=10):
+    """For every product on sale, the ``k`` products that most of its customers also buy."""
+    wh, s = _warehouse(spark, source, "related_products"), _star(spark, source)
+    return related.related_products(spark, s.orders(), s.products(), wh, k)
+
+
 def sales_trend(spark, source):
     """Sales of every month against the same month a year earlier."""
     s = _star(spark, source)

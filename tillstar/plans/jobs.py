@@ -44,6 +44,9 @@ class Warehouse:
     def conformed(self, name: str) -> str:
         return f"{self.root}/warehouse/{name}"
 
+    def repaired(self, name: str) -> str:
+        return f"{self.root}/repaired/{name}"
+
     def rejects(self, dataset: str) -> str:
         return f"{self.root}/rejects/{dataset}"
 
@@ -231,6 +234,18 @@ BUILD_SCHEMA = T.StructType(
 )
 
 
+def load_star(spark: SparkSession, sources: dict[str, DataFrame], warehouse: Warehouse) -> list[DatasetCounts]:
+    """Validate and load all six datasets; see :func:`build_star` for ``sources``."""
+    return [
+        load_users(spark, sources["users"], warehouse),
+        load_cards(spark, sources["cards"], warehouse),
+        load_stores(spark, sources["store_responses"], warehouse),
+        load_products(spark, sources["products"], warehouse),
+        load_date_times(spark, sources["date_entries"], warehouse),
+        load_orders(spark, sources["orders"], warehouse),
+    ]
+
+
 def build_star(
     spark: SparkSession,
     sources: dict[str, DataFrame],
@@ -244,14 +259,7 @@ def build_star(
     registered as temporary views for ad-hoc SQL. Returns one row per star
     table with its input, loaded and rejected row counts.
     """
-    counts = [
-        load_users(spark, sources["users"], warehouse),
-        load_cards(spark, sources["cards"], warehouse),
-        load_stores(spark, sources["store_responses"], warehouse),
-        load_products(spark, sources["products"], warehouse),
-        load_date_times(spark, sources["date_entries"], warehouse),
-        load_orders(spark, sources["orders"], warehouse),
-    ]
+    counts = load_star(spark, sources, warehouse)
     loaded = {name: spark.read.parquet(warehouse.table(name)) for name in STAR_TABLES}
     report = conform_star(spark, warehouse, loaded)
     sinks.write_records(report, warehouse.audit("conform_report"))

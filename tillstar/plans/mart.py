@@ -6,10 +6,11 @@ agree on it, so a join never repeats or drops a line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import sale_time
+from tillstar.operators.nearest import nearest_places
 from tillstar.plans.reports import MONEY, SALES
 
 
@@ -57,17 +58,39 @@ def sales_mart(lines: DataFrame, found: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def customer_sales(users: DataFrame, lines: DataFrame, products: DataFrame, date_times: DataFrame) -> DataFrame:
-    """What each customer has bought and when; customers without sales are included.
-
-    Lines without a known price or time count as sales all the same.
-    """
+def _totals(key: str, lines: DataFrame, products: DataFrame, date_times: DataFrame) -> DataFrame:
+    """Sales for each ``key`` of the order lines; lines without a known price or time count as sales all the same."""
     sold = _with_sales(lines.join(product_lookup(products), "product_code", "left").join(time_lookup(date_times), "date_uuid", "left"))
-    totals = sold.groupBy("user_uuid").agg(
+    return sold.groupBy(key).agg(
         F.count(F.lit(1)).alias("numbers_of_sales"), F.sum("product_quantity").alias("units"), F.sum("sales").alias("total_sales"),
         F.min("sale_time").alias("first_sale"), F.max("sale_time").alias("last_sale"),
     )
-    amounts = {"numbers_of_sales": "long", "units": "decimal(38,2)", "total_sales": SALES}
+
+
+AMOUNTS = {"numbers_of_sales": "long", "units": "decimal(38,2)", "total_sales": SALES}
+
+
+def _or_zero(*names: str) -> list[Column]:
+    return [F.coalesce(c, F.lit(0)).cast(AMOUNTS[c]).alias(c) for c in names]
+
+
+def customer_sales(users: DataFrame, lines: DataFrame, products: DataFrame, date_times: DataFrame) -> DataFrame:
+    """What each customer has bought and when; customers without sales are included."""
+    totals = _totals("user_uuid", lines, products, date_times)
     return users.select("user_uuid").distinct().join(totals, "user_uuid", "left").select(
-        "user_uuid", *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in amounts.items()], "first_sale", "last_sale"
+        "user_uuid", *_or_zero(*AMOUNTS), "first_sale", "last_sale"
+    )
+
+
+def store_review(stores: DataFrame, lines: DataFrame, products: DataFrame, date_times: DataFrame) -> DataFrame:
+    """Each store's sales, staff and nearest other store; stores without sales are included.
+
+    Stores that share a code each get all sales of that code.
+    """
+    totals = _totals("store_code", lines, products, date_times)
+    nearest = nearest_places(stores, "index", "latitude", "longitude").select(
+        "index", F.col("nearest").alias("nearest_index"), F.col("km").alias("nearest_km"))
+    return stores.join(totals, "store_code", "left").join(nearest, "index", "left").select(
+        "index", "store_code", "locality", "staff_numbers", *_or_zero("numbers_of_sales", "total_sales"), "last_sale",
+        "nearest_index", "nearest_km",
     )

@@ -806,6 +806,44 @@ SELECT user_uuid, count(level_0) AS numbers_of_sales, coalesce(sum(product_quant
 FROM (SELECT DISTINCT user_uuid FROM ({CLEAN_USERS})) LEFT JOIN ({BUILD_SALES_MART}) USING (user_uuid) GROUP BY user_uuid
 """
 
+#: Distance on a sphere, by the angle between two directions.
+_KM = """CASE WHEN a.x = b.x AND a.y = b.y AND a.z = b.z THEN 0 ELSE
+    6371 * 2 * asin(least(1, sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2 + (a.z - b.z) ** 2) / 2)) END"""
+
+STORE_REVIEW = f"""
+WITH s AS ({CLEAN_STORES_LENIENT}),
+     sold AS (SELECT store_code, count(*) AS n, sum(sales) AS total, max(sale_time) AS last_sale FROM ({BUILD_SALES_MART}) GROUP BY store_code),
+     placed AS (SELECT "index" AS i, cos(radians(latitude)) * cos(radians(longitude)) AS x,
+                       cos(radians(latitude)) * sin(radians(longitude)) AS y, sin(radians(latitude)) AS z
+                FROM s WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+     near AS (SELECT a.i, min((({_KM})::DOUBLE, b.i)) AS best FROM placed a JOIN placed b ON a.i <> b.i GROUP BY a.i)
+SELECT s."index", s.store_code, s.locality, s.staff_numbers, coalesce(n, 0) AS numbers_of_sales,
+       coalesce(total, 0)::DECIMAL(38, 4) AS total_sales, last_sale, best[2] AS nearest_index, best[1] AS nearest_km
+FROM s LEFT JOIN sold USING (store_code) LEFT JOIN near ON near.i = s."index"
+"""
+
+RELATED_PRODUCTS = f"""
+WITH sale AS (SELECT product_code FROM ({CLEAN_PRODUCTS}) GROUP BY product_code HAVING bool_and(removed = 'Still_avaliable')),
+     bought AS (SELECT DISTINCT user_uuid, product_code FROM ({CLEAN_ORDERS}) JOIN sale USING (product_code)),
+     pairs AS (SELECT a.product_code, b.product_code AS related_product_code, count(*) AS customers
+               FROM bought a JOIN bought b ON a.user_uuid = b.user_uuid AND a.product_code <> b.product_code GROUP BY ALL)
+SELECT product_code, row_number() OVER (PARTITION BY product_code ORDER BY customers DESC, related_product_code) AS rank,
+       related_product_code, customers FROM pairs QUALIFY rank <= 10
+"""
+
+REPAIR_STAR = _DIMS + """,
+relinked AS (SELECT o.* REPLACE (CASE WHEN card_number NOT IN (SELECT card_number FROM c)
+        AND regexp_replace(card_number, '[^0-9]', '', 'g') IN (SELECT card_number FROM c)
+        THEN regexp_replace(card_number, '[^0-9]', '', 'g') ELSE card_number END AS card_number), o.card_number AS old FROM o)
+""" + " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{k}' AS key_column, (SELECT count(*) FROM {a}) AS loaded_rows,
+        (SELECT count(*) - count(DISTINCT {k}) FROM {a}) AS merged_rows,
+        (SELECT count(DISTINCT {k}) FROM relinked WHERE {k} NOT IN (SELECT {k} FROM {a})) AS added_rows,
+        {"(SELECT count(*) FROM relinked WHERE card_number <> old)" if a == "c" else "0"} AS relinked_rows"""
+    for t, k, a in [("dim_users", "user_uuid", "u"), ("dim_card_details", "card_number", "c"), ("dim_store_details", "store_code", "s"),
+                    ("dim_products", "product_code", "p"), ("dim_date_times", "date_uuid", "d")]
+)
+
 SALES_TREND = f"""
 WITH sold AS (SELECT make_date(year::INTEGER, month::INTEGER, 1) AS month_start, sum(sales) AS sales FROM ({_SALES}) GROUP BY ALL),
      months AS (SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start FROM sold),
@@ -905,5 +943,8 @@ def oracle_sql() -> dict[str, str]:
         "build_sales_mart": BUILD_SALES_MART,
         "customer_sales": CUSTOMER_SALES,
         "sales_trend": SALES_TREND,
+        "store_review": STORE_REVIEW,
+        "related_products": RELATED_PRODUCTS,
+        "repair_star": REPAIR_STAR,
         "replay_product_rejects": REPLAY_PRODUCT_REJECTS,
     }
