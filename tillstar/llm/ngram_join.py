@@ -43,7 +43,7 @@ HISTOGRAM_SIZE = 4096
 #: Sets of a family that meet in one task, twice over; larger families are compared part by part.
 PART = 4096
 #: Documents whose sets a task holds at once.
-ROWS = 2000
+ROWS = 1000
 _U = np.uint64
 
 
@@ -86,19 +86,33 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        distinct = {set_id(s): s[: _looked_up(len(s))] for _, s in shingle_sets(batch)}
+    done: set[int] = set()
+    for batch in (rows for whole in batches for rows in slices(whole, ROWS)):
+        distinct = {n: s[: _looked_up(len(s))].copy() for _, s in shingle_sets(batch) if (n := set_id(s)) not in done}
+        done.update(distinct)
         keys, counts = np.unique(np.concatenate([*distinct.values(), np.zeros(0, _U)]), return_counts=True)
         yield pa.RecordBatch.from_pydict({"shingle": keys.view(np.int64), "n": counts})
 
 
 def _histogram(shingles: np.ndarray) -> bytes:
-    return np.minimum(np.bincount((shingles & _U(BINS - 1)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes()
+    """How many shingles fall into each bin: half a byte each if none holds over 15, else a byte each."""
+    bins = np.minimum(np.bincount((shingles & _U(BINS - 1)).astype(np.int64), minlength=BINS), 255).astype(np.uint8)
+    return (bins[::2] << 4 | bins[1::2] if bins.max() < 16 else bins).tobytes()
+
 
+def _histograms(column: list[bytes]) -> np.ndarray:
+    """One row of bins for each histogram."""
+    bins, short = np.empty((len(column), BINS), np.uint8), np.array([len(h) < BINS for h in column], bool)
+    bins[~short] = np.frombuffer(b"".join(h for h in column if len(h) == BINS), np.uint8).reshape(-1, BINS)
+    halves = np.frombuffer(b"".join(h for h in column if len(h) < BINS), np.uint8).reshape(-1, BINS // 2)
+    bins[short, ::2], bins[short, 1::2] = halves >> 4, halves & 15
+    return bins
 
-def _prefix_sets(batch: pa.RecordBatch, frequent: bloom.Filter) -> tuple[dict[int, np.ndarray], list[np.ndarray]]:
-    """The distinct sets of a batch by their number, and where in each its prefix lies."""
-    sets = {set_id(s): s for _, s in shingle_sets(batch) if len(s)}
+
+def _prefix_sets(batch: pa.RecordBatch, frequent: bloom.Filter, done: set[int]) -> tuple[dict[int, np.ndarray], list[np.ndarray]]:
+    """The sets of a batch that aren't ``done`` yet, by their number, and where in each its prefix lies."""
+    sets = {n: s for _, s in shingle_sets(batch) if len(s) and (n := set_id(s)) not in done}
+    done.update(sets)
     if not sets:
         return sets, []
     late = bloom.contains(frequent, np.concatenate([*sets.values()]).view(np.int64))
@@ -110,8 +124,9 @@ def _uncounted(frequent):
     """The prefix shingles that lie beyond those counted first; the prefix of another set may hold them too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
         for batch in (rows for whole in batches for rows in slices(whole, ROWS)):
-            sets, places = _prefix_sets(batch, frequent.value)
+            sets, places = _prefix_sets(batch, frequent.value, done)
             found = [s[at[at >= _looked_up(len(s))]] for s, at in zip(sets.values(), places)]
             yield pa.RecordBatch.from_pydict({"shingle": np.concatenate([*found, np.zeros(0, _U)]).view(np.int64)})
 
@@ -119,11 +134,12 @@ def _uncounted(frequent):
 
 
 def _prefixes(frequent, repeated):
-    """The prefix shingles of each set that another set may share."""
+    """The prefix shingles of each set that another set may share; a task sends those of equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
         for batch in (rows for whole in batches for rows in slices(whole, ROWS)):
-            sets, places = _prefix_sets(batch, frequent.value)
+            sets, places = _prefix_sets(batch, frequent.value, done)
             if not sets:
                 continue
             sizes = np.array([len(s) for s in sets.values()])
@@ -165,9 +181,11 @@ def _enough(overlap: np.ndarray, size: np.ndarray, others: np.ndarray) -> np.nda
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sets that may be similar to another one with the same prefix shingle, each beside the first of them."""
     for table in _groups(batches, "shingle"):
-        key, size = table["shingle"].to_numpy(), table["size"].to_numpy().astype(np.int64)
-        number = table["set"].to_numpy()
-        histogram = np.frombuffer(b"".join(table["histogram"].to_pylist()), np.uint8).reshape(-1, BINS)
+        key, number = table["shingle"].to_numpy(), table["set"].to_numpy()
+        # Equal sets of several tasks lie side by side; one of each is enough.
+        fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (number[1:] != number[:-1])])
+        key, number, size = key[fresh], number[fresh], table["size"].to_numpy()[fresh].astype(np.int64)
+        histogram = _histograms(table["histogram"].filter(pa.array(fresh)).to_pylist())
         start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         stop = np.append(start[1:], len(key))
         met = np.zeros(len(key), bool)
@@ -290,11 +308,8 @@ def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> D
     frequent = sc.broadcast(bloom.seen(counted.filter(F.col("n") > FREQUENT).select("shingle"), filter_bits))
     uncounted = texts.mapInArrow(_uncounted(frequent), "shingle long")
     repeated = sc.broadcast(bloom.seen(counted.select("shingle").union(uncounted), filter_bits))
-    prefixes = (
-        texts.mapInArrow(_prefixes(frequent, repeated), "shingle long, set long, size int, histogram binary")
-        .groupBy("shingle", "set").agg(F.first("size").alias("size"), F.first("histogram").alias("histogram"))
-    )
-    met = prefixes.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_met, "a long, b long")
+    prefixes = texts.mapInArrow(_prefixes(frequent, repeated), "shingle long, set long, size int, histogram binary")
+    met = prefixes.repartition("shingle").sortWithinPartitions("shingle", "set").mapInArrow(_met, "a long, b long")
     members = _parts(connected_components(met))
     wanted = sc.broadcast(bloom.seen(members.select("set").distinct(), filter_bits))
     sets = texts.mapInArrow(_chosen_sets(wanted), "set long, shingles binary").groupBy("set").agg(F.first("shingles").alias("shingles"))
