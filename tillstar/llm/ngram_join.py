@@ -283,13 +283,22 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"a": number[a], "b": number[b]})
 
 
-def _parts(families: DataFrame) -> DataFrame:
-    """``set`` and ``meeting``: every two sets of a family share a meeting, and none has over about 2 * ``PART`` sets."""
-    parts = families.groupBy("root").agg(F.floor(F.count(F.lit(1)) / PART + 1).alias("parts"))
-    own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    pairs = families.join(parts, "root").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return stored(pairs.select(
-        F.col("node").alias("set"), F.xxhash64("root", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")), "meetings")
+def _parts(families: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``set`` and ``meeting``: two similar sets of a family share a meeting, and none has over about 2 * ``PART`` sets.
+
+    Similar sets differ by a quarter in size at most. So a family above ``PART`` is first cut into
+    bands of sizes a little wider than that, of which only neighbours meet.
+    """
+    large = families.groupBy("root").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > PART)
+    band = F.floor(F.log(1.26, "n_shingles"))
+    bands = F.when(F.col("sets").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.array(band, band + 1))
+    banded = families.withColumnRenamed("node", "set").join(large, "root", "left").join(sizes, "set")
+    banded = banded.select("set", "root", F.explode(bands).alias("size"))
+    banded = stored(banded.select("set", F.xxhash64("root", "size").alias("band")), "bands")
+    parts = banded.groupBy("band").agg(F.floor(F.count(F.lit(1)) / PART + 1).alias("parts"))
+    own = F.pmod(F.xxhash64("set"), F.col("parts"))
+    pairs = banded.join(parts, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return stored(pairs.select("set", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")), "meetings")
 
 
 def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> DataFrame:
@@ -310,13 +319,14 @@ def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> D
     repeated = sc.broadcast(bloom.seen(counted.select("shingle").union(uncounted), filter_bits))
     prefixes = texts.mapInArrow(_prefixes(frequent, repeated), "shingle long, set long, size int, histogram binary")
     met = prefixes.repartition("shingle").sortWithinPartitions("shingle", "set").mapInArrow(_met, "a long, b long")
-    members = _parts(connected_components(met))
+    own = stored(docs.mapInArrow(_sets, f"doc_id {id_type}, n_shingles long, set long"), "sets")
+    sizes = own.filter("n_shingles > 0").groupBy("set").agg(F.first("n_shingles").alias("n_shingles"))
+    members = _parts(connected_components(met), sizes)
     wanted = sc.broadcast(bloom.seen(members.select("set").distinct(), filter_bits))
     sets = texts.mapInArrow(_chosen_sets(wanted), "set long, shingles binary").groupBy("set").agg(F.first("shingles").alias("shingles"))
     groups = members.join(sets, "set").repartition("meeting").sortWithinPartitions("meeting")
     roots = connected_components(groups.mapInArrow(_links, "a long, b long"))
 
-    own = stored(docs.mapInArrow(_sets, f"doc_id {id_type}, n_shingles long, set long"), "sets")
     classes = own.filter("n_shingles > 0").groupBy("set").agg(F.min("doc_id").alias("least"))
     classes = classes.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     least = classes.groupBy("root").agg(F.min("least").alias("component_id"))
