@@ -242,18 +242,23 @@ def join_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in order])
     tokens = np.concatenate([sets[i] for i in order])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    by_token = np.lexsort((owner, tokens))
-    fresh = np.concatenate([[True], np.diff(tokens[by_token]) != 0])
-    list_of = np.empty(len(tokens), np.int64)
-    list_of[by_token] = np.cumsum(fresh) - 1
-    postings = owner[by_token]
-    bounds = np.append(np.flatnonzero(fresh), len(tokens))
-    places = list_of[by_token] * len(sets) + postings  # sorted, for binary search
+    by_token = np.argsort(tokens, kind="stable")
+    tokens = tokens[by_token]
+    fresh = np.concatenate([[True], tokens[1:] != tokens[:-1]])
+    del tokens
+    bounds = np.append(np.flatnonzero(fresh), len(fresh))
+    postings = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[by_token]
+    number = np.cumsum(fresh, dtype=np.int32) - np.int32(1)
+    list_of = np.empty(len(fresh), np.int32)
+    list_of[by_token] = number
+    del by_token, fresh
+    places = number * np.int64(len(sets))  # with the postings sorted, for binary search
+    places += postings
+    del number
     ends, own, joined = counts_to_bounds(sizes), np.diff(bounds), Joined(len(sets))
     for x in range(1, len(sets)):
         n = sizes[x]
-        lists = list_of[ends[x] : ends[x + 1]]
+        lists = list_of[ends[x] : ends[x + 1]].astype(np.int64)
         lists = lists[np.argsort(own[lists], kind="stable")]
         least = -(-4 * n // 5)
         short, long = lists[: n - least + 1], lists[n - least + 1 :]
@@ -275,7 +280,7 @@ def join_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in _groups(batches, "meeting"):
         key, number = table["meeting"].to_numpy(), table["set"].to_numpy()
-        sets = [np.frombuffer(s, _U) for s in table["shingles"].to_pylist()]
+        sets = [np.frombuffer(s.as_buffer(), _U) for s in table["shingles"]]
         start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])).tolist()
         pairs = [(a + i, b + i) for i, j in zip(start, [*start[1:], len(key)]) if j - i > 1 for a, b in join_sets(sets[i:j])]
         if pairs:
