@@ -14,6 +14,8 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +153,21 @@ def test_near_duplicates_that_mostly_hold_a_frequent_passage(spark):
     assert [r.doc_id for r in found.filter("component_id <> 0").collect()] == []
 
 
+def test_long_sets_become_candidates_only_if_they_may_be_similar():
+    chance = np.random.default_rng(5)
+    full = [chance.integers(0, 1 << 63, n, np.uint64) for n in (40, 500, 530, 3000, 3100, 20_000, 20_500)]
+    # Each set with one that shares just enough of it, across steps in the number of bins too.
+    sets = full + [np.append(s[: -(-9 * len(s) // 10)], chance.integers(0, 1 << 63, len(s) // 10, np.uint64)) for s in full]
+    sets += [s[: -(-4 * len(s) // 5)] for s in full]
+    size = np.array([len(s) for s in sets])
+    histograms = ngram_join.Histograms(size, pa.array([ngram_join._histogram(s, n) for s, n in zip(sets, ngram_join._bins(size).tolist())]))
+    a, b = (x.ravel() for x in np.indices((len(sets), len(sets))))
+    similar = np.array([5 * len(np.intersect1d(sets[i], sets[j])) >= 4 * len(np.union1d(sets[i], sets[j])) for i, j in zip(a, b)])
+    found = histograms.may_be_similar(a, b)
+    assert found[similar].all() and similar.sum() > 3 * len(full)
+    assert not found[(a % len(full) != b % len(full)) & (size[a] > 400)].any()
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 130)]

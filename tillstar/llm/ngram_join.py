@@ -8,8 +8,9 @@ document's connected component, which needs no list of all linked pairs:
    their first fifth ("prefix"). Shingles that many documents hold come last in
    that order, so hardly any prefix holds one.
 2. Sets that share a prefix shingle are compared by a histogram that bounds
-   their intersection from above; most meet by chance and go. What remains falls
-   into families, so that each set is sent on once, not once for each shingle.
+   their intersection from above. It has a bin for every few shingles, as one of fixed
+   size can't tell long texts apart. What remains falls into families of near copies,
+   so that each set is sent on once, not once for each shingle.
 3. Each family is joined by T-occurrence search: a set's inverted lists are
    ordered by length, the short ones are merged into candidates, and the
    longest are either probed for the candidates by binary search or merged
@@ -37,11 +38,16 @@ from tillstar.llm.storage import stored
 SHINGLE = 5
 #: Shingles in the prefixes of more documents than this come last.
 FREQUENT = 100
+#: Bins of a histogram: at least, and at most. In between, none holds over ``LOAD`` shingles on average.
 BINS = 64
-#: Sets larger than this are not compared by histogram, whose bins hold a byte each.
-HISTOGRAM_SIZE = 4096
+MOST_BINS = 4096
+LOAD = 8
+#: Distinct repeated shingles of a bucket, whose sets are compared in one task.
+BUCKET = 200_000
 #: Sets of a family that meet in one task, twice over; larger families are compared part by part.
 PART = 4096
+#: The same for the shingles of these sets.
+PART_SHINGLES = 1 << 20
 #: Documents whose sets a task holds at once.
 ROWS = 1000
 _U = np.uint64
@@ -94,19 +100,50 @@ def _first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pydict({"shingle": keys.view(np.int64), "n": counts})
 
 
-def _histogram(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each bin: half a byte each if none holds over 15, else a byte each."""
-    bins = np.minimum(np.bincount((shingles & _U(BINS - 1)).astype(np.int64), minlength=BINS), 255).astype(np.uint8)
-    return (bins[::2] << 4 | bins[1::2] if bins.max() < 16 else bins).tobytes()
+def _bins(size: np.ndarray) -> np.ndarray:
+    """How many bins the histogram of a set has: a power of two that grows with it."""
+    bins = np.full(len(size), BINS)
+    while (few := (size > LOAD * bins) & (bins < MOST_BINS)).any():
+        bins[few] *= 2
+    return bins
 
 
-def _histograms(column: list[bytes]) -> np.ndarray:
-    """One row of bins for each histogram."""
-    bins, short = np.empty((len(column), BINS), np.uint8), np.array([len(h) < BINS for h in column], bool)
-    bins[~short] = np.frombuffer(b"".join(h for h in column if len(h) == BINS), np.uint8).reshape(-1, BINS)
-    halves = np.frombuffer(b"".join(h for h in column if len(h) < BINS), np.uint8).reshape(-1, BINS // 2)
-    bins[short, ::2], bins[short, 1::2] = halves >> 4, halves & 15
-    return bins
+def _histogram(shingles: np.ndarray, bins: int) -> bytes:
+    """How many shingles fall into each bin, modulo 16, in half a byte each."""
+    counts = np.bincount((shingles & _U(bins - 1)).astype(np.int64), minlength=bins).astype(np.uint8) & 15
+    return (counts[::2] << 4 | counts[1::2]).tobytes()
+
+
+class Histograms:
+    """Histograms of many sets, which bound from above how many shingles two of them share."""
+
+    def __init__(self, size: np.ndarray, histograms: pa.Array):
+        self.size, self.bins = size, _bins(size)
+        self.start = counts_to_bounds(self.bins // 2)
+        self.data = np.frombuffer(b"".join(histograms.to_pylist()), np.uint8)
+
+    def _rows(self, rows: np.ndarray, bins: int) -> np.ndarray:
+        out = np.empty((len(rows), bins), np.uint8)
+        for own in np.unique(self.bins[rows]).tolist():
+            at = np.flatnonzero(self.bins[rows] == own)
+            halves = self.data[self.start[rows[at]][:, None] + np.arange(own // 2)]
+            counts = np.stack([halves >> 4, halves & 15], axis=2)
+            # A bin of the smaller histogram holds what several of the larger one do.
+            out[at] = counts.reshape(len(at), own // bins, bins).sum(axis=1, dtype=np.uint8)
+        return out
+
+    def may_be_similar(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether the sets in rows ``a`` may be similar to those in ``b``; never false for a similar pair."""
+        out = _enough(np.minimum(self.size[a], self.size[b]), self.size[a], self.size[b])
+        bins = np.minimum(self.bins[a], self.bins[b])
+        for n in np.unique(bins[out]).tolist():
+            pairs = np.flatnonzero(out & (bins == n))
+            for part in np.array_split(pairs, len(pairs) * n // (1 << 21) + 1):
+                x, y = a[part], b[part]
+                apart = (self._rows(x, n) - self._rows(y, n)) & 15
+                apart = np.minimum(apart, 16 - apart).sum(axis=1, dtype=np.int64)
+                out[part] = _enough((self.size[x] + self.size[y] - apart) // 2, self.size[x], self.size[y])
+        return out
 
 
 def _prefix_sets(batch: pa.RecordBatch, frequent: bloom.Filter, done: set[int]) -> tuple[dict[int, np.ndarray], list[np.ndarray]]:
@@ -133,8 +170,8 @@ def _uncounted(frequent):
     return run
 
 
-def _prefixes(frequent, repeated):
-    """The prefix shingles of each set that another set may share; a task sends those of equal sets once."""
+def _prefixes(frequent, repeated, buckets: int):
+    """The prefix shingles of each set that another set may share, by bucket; a task sends those of equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
@@ -143,14 +180,21 @@ def _prefixes(frequent, repeated):
             if not sets:
                 continue
             sizes = np.array([len(s) for s in sets.values()])
-            shingles = np.concatenate([s[at] for s, at in zip(sets.values(), places)]).view(np.int64)
+            shingles = np.concatenate([s[at] for s, at in zip(sets.values(), places)])
             owner = np.repeat(np.arange(len(sets)), [len(at) for at in places])
-            hit = bloom.contains(repeated.value, shingles)
+            hit = bloom.contains(repeated.value, shingles.view(np.int64))
             owner, shingles = owner[hit], shingles[hit]
-            histograms = pa.array([_histogram(s) for s in sets.values()], pa.binary())
+            # One row, with one histogram, for all shingles of a set in a bucket.
+            bucket = (mix(shingles) % _U(buckets)).astype(np.int64)
+            order = np.lexsort((bucket, owner))
+            owner, bucket, shingles = owner[order], bucket[order], shingles[order]
+            first = np.flatnonzero(np.diff(owner * buckets + bucket, prepend=-1))
+            bounds = np.append(first, len(owner)).astype(np.int32) * np.int32(8)
+            histograms = pa.array([_histogram(s, n) for s, n in zip(sets.values(), _bins(sizes).tolist())], pa.binary())
             yield pa.RecordBatch.from_pydict({
-                "shingle": shingles, "set": np.fromiter(sets, np.int64, len(sets))[owner],
-                "size": sizes[owner].astype(np.int32), "histogram": histograms.take(pa.array(owner)),
+                "bucket": bucket[first], "set": np.fromiter(sets, np.int64, len(sets))[owner[first]],
+                "size": sizes[owner[first]].astype(np.int32), "histogram": histograms.take(pa.array(owner[first])),
+                "shingles": pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(shingles)]),
             })
 
     return run
@@ -179,32 +223,30 @@ def _enough(overlap: np.ndarray, size: np.ndarray, others: np.ndarray) -> np.nda
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets that may be similar to another one with the same prefix shingle, each beside the first of them."""
-    for table in _groups(batches, "shingle"):
-        key, number = table["shingle"].to_numpy(), table["set"].to_numpy()
-        # Equal sets of several tasks lie side by side; one of each is enough.
-        fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (number[1:] != number[:-1])])
-        key, number, size = key[fresh], number[fresh], table["size"].to_numpy()[fresh].astype(np.int64)
-        histogram = _histograms(table["histogram"].filter(pa.array(fresh)).to_pylist())
-        start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        stop = np.append(start[1:], len(key))
-        met = np.zeros(len(key), bool)
-        # Row i of each group is compared with the rows after it, one distance at a time.
-        group_stop = np.repeat(stop, stop - start)
+    """Pairs that connect the sets of a bucket that share a prefix shingle and may be similar."""
+    for table in _groups(batches, "bucket"):
+        # Equal sets come from several tasks; one of each is enough.
+        table = table.filter(pa.array((np.diff(table["bucket"], prepend=-1) != 0) | (np.diff(table["set"], prepend=0) != 0)))
+        number, histograms = table["set"].to_numpy(), Histograms(table["size"].to_numpy().astype(np.int64), table["histogram"])
+        shingles = table["shingles"].to_pylist()
+        owner = np.repeat(np.arange(len(number)), [len(s) // 8 for s in shingles])
+        key = np.frombuffer(b"".join(shingles), _U)
+        del table, shingles
+        order = np.argsort(key, kind="stable")
+        key, owner, joined = key[order], owner[order], Joined(len(number))
+        stop = np.searchsorted(key, key, "right")
+        # Each row is compared with those after it that have its shingle, one distance at a time.
         rows, distance = np.arange(len(key)), 1
-        while len(rows := rows[rows + distance < group_stop[rows]]):
-            open_rows = rows[~(met[rows] & met[rows + distance])]
-            for part in np.array_split(open_rows, len(open_rows) // 50_000 + 1):
-                other = part + distance
-                bound = np.minimum(histogram[part], histogram[other]).sum(axis=1, dtype=np.int64)
-                bound[(size[part] > HISTOGRAM_SIZE) & (size[other] > HISTOGRAM_SIZE)] = 1 << 40
-                near = part[_enough(np.minimum(bound, np.minimum(size[part], size[other])), size[part], size[other])]
-                met[near] = met[near + distance] = True
+        while len(rows := rows[rows + distance < stop[rows]]):
+            a, b = owner[rows], owner[rows + distance]
+            apart = joined.root[a] != joined.root[b]
+            a, b = np.divmod(np.unique(a[apart] * len(number) + b[apart]), len(number))
+            near = histograms.may_be_similar(a, b)
+            joined.link_all(a[near], b[near])
             distance += 1
-        group, number = np.repeat(np.arange(len(start)), stop - start)[met], number[met]
-        if len(group):
-            first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-            yield pa.RecordBatch.from_pydict({"a": np.repeat(number[first], np.diff(np.append(first, len(group)))), "b": number})
+        if joined.links:
+            a, b = np.array(joined.links).T
+            yield pa.RecordBatch.from_pydict({"a": number[a], "b": number[b]})
 
 
 def _chosen_sets(wanted):
@@ -232,6 +274,24 @@ class Joined:
             self.root[self.root == self.root[a]] = self.root[b]
             self.links.append((a, b))
 
+    def link_all(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Link many pairs at once."""
+        new: dict[int, int] = {}
+
+        def found(root: int) -> int:
+            while root in new:
+                new[root] = root = new.get(new[root], new[root])
+            return root
+
+        for x, y, p, q in zip(a.tolist(), b.tolist(), self.root[a].tolist(), self.root[b].tolist()):
+            if (p := found(p)) != (q := found(q)):
+                new[p] = q
+                self.links.append((x, y))
+        if new:
+            now = np.arange(len(self.root))
+            now[[*new]] = [found(p) for p in [*new]]
+            self.root = now[self.root]
+
 
 def join_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets that similar pairs connect.
@@ -289,18 +349,19 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parts(families: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``set`` and ``meeting``: two similar sets of a family share a meeting, and none has over about 2 * ``PART`` sets.
+    """``set`` and ``meeting``: two similar sets of a family share a meeting, and none is much larger than two parts.
 
-    Similar sets differ by a quarter in size at most. So a family above ``PART`` is first cut into
-    bands of sizes a little wider than that, of which only neighbours meet.
+    A part has ``PART`` sets and ``PART_SHINGLES`` shingles at most. Similar sets differ by a quarter in size
+    at most. So a family above that is first cut into bands of sizes a little wider, of which only neighbours meet.
     """
-    large = families.groupBy("root").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > PART)
+    parts = F.floor(F.greatest(F.count(F.lit(1)) / PART, F.sum("n_shingles") / PART_SHINGLES) + 1).alias("parts")
+    families = stored(families.withColumnRenamed("node", "set").join(sizes, "set"), "families")
+    large = families.groupBy("root").agg(parts).where("parts > 1")
     band = F.floor(F.log(1.26, "n_shingles"))
-    bands = F.when(F.col("sets").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.array(band, band + 1))
-    banded = families.withColumnRenamed("node", "set").join(large, "root", "left").join(sizes, "set")
-    banded = banded.select("set", "root", F.explode(bands).alias("size"))
-    banded = stored(banded.select("set", F.xxhash64("root", "size").alias("band")), "bands")
-    parts = banded.groupBy("band").agg(F.floor(F.count(F.lit(1)) / PART + 1).alias("parts"))
+    bands = F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.array(band, band + 1))
+    banded = families.join(large, "root", "left").select("set", "n_shingles", "root", F.explode(bands).alias("size"))
+    banded = stored(banded.select("set", "n_shingles", F.xxhash64("root", "size").alias("band")), "bands")
+    parts = banded.groupBy("band").agg(parts)
     own = F.pmod(F.xxhash64("set"), F.col("parts"))
     pairs = banded.join(parts, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return stored(pairs.select("set", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("meeting")), "meetings")
@@ -322,8 +383,9 @@ def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> D
     frequent = sc.broadcast(bloom.seen(counted.filter(F.col("n") > FREQUENT).select("shingle"), filter_bits))
     uncounted = texts.mapInArrow(_uncounted(frequent), "shingle long")
     repeated = sc.broadcast(bloom.seen(counted.select("shingle").union(uncounted), filter_bits))
-    prefixes = texts.mapInArrow(_prefixes(frequent, repeated), "shingle long, set long, size int, histogram binary")
-    met = prefixes.repartition("shingle").sortWithinPartitions("shingle", "set").mapInArrow(_met, "a long, b long")
+    buckets = max(64, counted.count() // BUCKET)
+    prefixes = texts.mapInArrow(_prefixes(frequent, repeated, buckets), "bucket long, set long, size int, histogram binary, shingles binary")
+    met = prefixes.repartition("bucket").sortWithinPartitions("bucket", "set").mapInArrow(_met, "a long, b long")
     own = stored(docs.mapInArrow(_sets, f"doc_id {id_type}, n_shingles long, set long"), "sets")
     sizes = own.filter("n_shingles > 0").groupBy("set").agg(F.first("n_shingles").alias("n_shingles"))
     members = _parts(connected_components(met), sizes)
