@@ -68,3 +68,8 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, part):
 
 def test_no_documents_have_no_near_copies(spark):
     assert sketch_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_only_documents_of_similar_size_are_compared_with_the_first(spark):
+    lists = spark.createDataFrame([(1, s, size, 1, 100) for s, size in enumerate((100, 80, 79, 125, 126), 1)], "value long, set long, size long, first long, first_size long")
+    assert sorted(map(tuple, sketch_dedup.first_pairs(lists.union(lists)).collect())) == [(1, 2), (1, 4)]

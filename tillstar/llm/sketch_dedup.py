@@ -93,7 +93,7 @@ def _listed(repeated, common):
             least = np.minimum(-(-4 * size // 5), SHARED)
             order = order[place <= (size - least)[owner]]
             order = order[again[order]]
-            yield pa.RecordBatch.from_pydict({"value": value[order], "set": batch.column("set").take(pa.array(owner[order]))})
+            yield pa.RecordBatch.from_pydict({"value": value[order], **{c: batch.column(c).take(pa.array(owner[order])) for c in ("set", "size")}})
 
     return run
 
@@ -174,6 +174,12 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, filter_bits: int)
     return met.mapInArrow(_linked, "a long, b long")
 
 
+def first_pairs(lists: DataFrame) -> DataFrame:
+    """The first document of each list beside all others in it whose size lets them be similar."""
+    near = lists.filter("set <> first and 5 * size >= 4 * first_size and 5 * first_size >= 4 * size")
+    return near.select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
+
+
 def _with_sketches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         named = sets.select(F.col("set").alias(side), F.col("size").alias(f"size_{side}"), F.col("signature").alias(f"signature_{side}"))
@@ -213,11 +219,12 @@ def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> D
 
     counted = stored(sets.select("sketch").mapInArrow(_values, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).filter("n > 1"), "values")
     repeated, common = (sc.broadcast(bloom.seen(counted.filter(F.col("n") > n).select("value"), filter_bits)) for n in (1, COMMON))
-    index = stored(sets.select("set", "sketch").mapInArrow(_listed(repeated, common), "value long, set long"), "index")
+    index = stored(sets.select("set", "size", "sketch").mapInArrow(_listed(repeated, common), "value long, set long, size long"), "index")
 
-    firsts = stored(index.groupBy("value").agg(F.min("set").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "firsts")
+    first = index.groupBy("value").agg(F.min(F.struct("set", "size")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    firsts = stored(first.select("value", F.col("first.set").alias("first"), F.col("first.size").alias("first_size")), "firsts")
     lists = stored(index.join(firsts, "value"), "lists")
-    pairs = lists.filter("set <> first").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
+    pairs = first_pairs(lists)
     pairs = stored(_with_sketches(pairs, sets).mapInArrow(_estimated, "a long, b long"), "pairs")
     pairs = pairs.unionByName(stored(_joining_pairs(lists, sets, pairs), "pairs"))
     roots = connected_components(_links(docs, sets, pairs, filter_bits))
