@@ -234,7 +234,8 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         del table, shingles
         order = np.argsort(key, kind="stable")
         key, owner, joined = key[order], owner[order], Joined(len(number))
-        stop = np.searchsorted(key, key, "right")
+        start, stop = (np.searchsorted(key, key, side) for side in ("left", "right"))
+        firsts = np.unique(start)
         # Each row is compared with those after it that have its shingle, one distance at a time.
         rows, distance = np.arange(len(key)), 1
         while len(rows := rows[rows + distance < stop[rows]]):
@@ -243,6 +244,11 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a, b = np.divmod(np.unique(a[apart] * len(number) + b[apart]), len(number))
             near = histograms.may_be_similar(a, b)
             joined.link_all(a[near], b[near])
+            if distance & (distance - 1) == 0:
+                # Where all sets with a shingle are connected by now, there is nothing left to find.
+                root = joined.root[owner]
+                apart = np.minimum.reduceat(root, firsts) != np.maximum.reduceat(root, firsts)
+                rows = rows[apart[np.searchsorted(firsts, start[rows])]]
             distance += 1
         if joined.links:
             a, b = np.array(joined.links).T
