@@ -20,7 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillstar.llm import (
-    bpe, exact_dedup, language_id, line_dedup, ngram_join, packing, quality_net, quality_rules, substring_dedup, suffix_dedup,
+    bloom, bpe, exact_dedup, language_id, line_dedup, ngram_join, packing, quality_net, quality_rules, substring_dedup, suffix_dedup,
 )
 from tillstar.llm.components import connected_components
 
@@ -153,6 +153,17 @@ def test_near_duplicates_that_mostly_hold_a_frequent_passage(spark):
     assert [r.doc_id for r in found.filter("component_id <> 0").collect()] == []
 
 
+def python_steps(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("MapInArrow ")
+
+
+def test_filling_a_filter_takes_no_second_python_worker(docs, monkeypatch):
+    steps, seen = [], bloom.seen
+    monkeypatch.setattr(bloom, "seen", lambda keys, *bits: steps.append(python_steps(keys)) or seen(keys, *bits))
+    ngram_join.near_duplicates(docs)
+    assert steps == [0, 0, 0]
+
+
 def test_long_sets_become_candidates_only_if_they_may_be_similar():
     chance = np.random.default_rng(5)
     full = [chance.integers(0, 1 << 63, n, np.uint64) for n in (40, 500, 530, 3000, 3100, 20_000, 20_500)]

@@ -387,7 +387,8 @@ def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> D
         texts.mapInArrow(_first_shingles, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).filter("n > 1"), "shingles"
     )
     frequent = sc.broadcast(bloom.seen(counted.filter(F.col("n") > FREQUENT).select("shingle"), filter_bits))
-    uncounted = texts.mapInArrow(_uncounted(frequent), "shingle long")
+    # Stored first, so that no task needs a second Python worker to fill the filter.
+    uncounted = stored(texts.mapInArrow(_uncounted(frequent), "shingle long"), "uncounted")
     repeated = sc.broadcast(bloom.seen(counted.select("shingle").union(uncounted), filter_bits))
     buckets = max(64, counted.count() // BUCKET)
     prefixes = texts.mapInArrow(_prefixes(frequent, repeated, buckets), "bucket long, set long, size int, histogram binary, shingles binary")
