@@ -164,6 +164,10 @@ def test_filling_a_filter_takes_no_second_python_worker(docs, monkeypatch):
     assert steps == [0, 0, 0]
 
 
+def test_texts_are_cut_and_decoded_in_one_python_step(docs):
+    assert python_steps(suffix_dedup.clean_texts(docs)) == 1
+
+
 def test_long_sets_become_candidates_only_if_they_may_be_similar():
     chance = np.random.default_rng(5)
     full = [chance.integers(0, 1 << 63, n, np.uint64) for n in (40, 500, 530, 3000, 3100, 20_000, 20_500)]
