@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tillstar.llm import sketch_dedup
@@ -73,3 +75,23 @@ def test_no_documents_have_no_near_copies(spark):
 def test_only_documents_of_similar_size_are_compared_with_the_first(spark):
     lists = spark.createDataFrame([(1, s, size, 1, 100) for s, size in enumerate((100, 80, 79, 125, 126), 1)], "value long, set long, size long, first long, first_size long")
     assert sorted(map(tuple, sketch_dedup.first_pairs(lists.union(lists)).collect())) == [(1, 2), (1, 4)]
+
+
+def runs(*sets: set[int]) -> list[set[int]]:
+    keys, owner = sketch_dedup.sketch_runs([np.array(sorted(s), np.uint64).tobytes() for s in sets])
+    return [set(keys[owner == i].tolist()) for i in range(len(sets))]
+
+
+def test_small_sets_that_are_similar_share_a_run():
+    for n in range(5, 25):
+        whole = set(range(10, 10 + n))
+        for missing in combinations(whole, n // 5) if n < 20 else [(13, 17, 21, 25)]:
+            for cut in range(len(missing) + 1):
+                a, b = runs(whole - {*missing[:cut]}, whole - {*missing[cut:]})
+                assert a & b, (n, missing, cut)
+
+
+def test_documents_are_not_listed_together_for_common_word_pairs():
+    common = set(range(0, 640, 20))
+    a, b = runs(common | {v + 5 for v in common}, common | {v + 7 for v in common})
+    assert len(a) == len(b) == 62 and not a & b

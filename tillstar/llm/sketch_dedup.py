@@ -4,9 +4,9 @@ Two documents are linked when ``100 * intersection >= 80 * union`` of their
 distinct pairs of neighbouring words (A-Z as a-z). One hash function orders all
 pairs; a document's sketch is its ``SKETCH`` smallest values.
 
-1. Every value leads an inverted list of the documents that retain it. Sketches
-   of linked documents share ``SHARED`` values or more, so each document is only
-   listed under its rarest values, as many as it takes to meet every partner once.
+1. Every run of ``RUN`` values that follow one another in a sketch leads an inverted
+   list of the documents that have it. Linked documents have such a run in common. Others
+   rarely do, however many documents share their single word pairs by chance.
 2. The first document of each list is compared with all others in it, by their
    sketches. That gathers a family of near copies, however large, without looking
    at its pairs. Lists that still hold several families are searched for pairs
@@ -15,8 +15,8 @@ pairs; a document's sketch is its ``SKETCH`` smallest values.
    are compared part by part.
 
 Sketches tell how many of the smallest values in their union both hold. The
-sketches of a linked pair share fewer than ``SHARED`` values with a probability below
-one in a billion; sets that fit into their sketch are compared exactly.
+sketches of a linked pair share fewer than ``SHARED`` values, or no run, with a probability
+below one in a billion; among sets that fit into their sketch no linked pair is missed.
 
 Documents with equal sets are one from the start. Sets and word pairs are told
 apart by 64-bit hashes.
@@ -41,8 +41,10 @@ from tillstar.llm.storage import stored
 SHINGLE = 2
 SKETCH = 64
 SHARED = 29
-#: Values that more documents than this retain are rather left out of the index.
-COMMON = 100
+#: Neighbouring values of a sketch that lead a list together.
+RUN = 3
+#: Sets up to this size are also listed under two values: those of four and five may share no longer run.
+SMALL = 5
 #: Documents of a family, or of a list's main family, that meet in one task, twice over.
 PART = 512
 _U = np.uint64
@@ -72,28 +74,35 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sketch_runs(sketches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each run of neighbouring values in the sketches, and the sketch that it is from."""
+    value = np.frombuffer(b"".join(sketches), _U)
+    size = np.array([len(s) // 8 for s in sketches], np.int64)
+    owner = np.repeat(np.arange(len(size)), size)
+    keys, owners, run = [], [], mix(value)
+    for n in range(2, RUN + 1):
+        run = mix(run[:-1] + value[n - 1 :])
+        own = owner[: len(run)]
+        whole = (own == owner[n - 1 :]) & ((n == RUN) | (size[own] <= SMALL))
+        keys.append(run[whole].view(np.int64))
+        owners.append(own[whole])
+    return np.concatenate(keys), np.concatenate(owners)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values, counts = np.unique(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.int64), return_counts=True)
+        values, counts = np.unique(sketch_runs(batch.column(0).to_pylist())[0], return_counts=True)
         yield pa.RecordBatch.from_pydict({"value": values, "n": counts})
 
 
-def _listed(repeated, common):
-    """The values under which each document is listed: the rarest of its sketch that another one retains too."""
+def _listed(repeated):
+    """The runs under which each document is listed: those that another one has too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sketches = batch.column("sketch").to_pylist()
-            value = np.frombuffer(b"".join(sketches), np.int64)
-            size = np.array([len(s) // 8 for s in sketches], np.int64)
-            owner = np.repeat(np.arange(len(size)), size)
+            value, owner = sketch_runs(batch.column("sketch").to_pylist())
             again = bloom.contains(repeated.value, value)
-            order = np.lexsort((value, again.astype(np.int8) + bloom.contains(common.value, value), owner))
-            place = np.arange(len(value)) - np.repeat(np.cumsum(size) - size, size)
-            least = np.minimum(-(-4 * size // 5), SHARED)
-            order = order[place <= (size - least)[owner]]
-            order = order[again[order]]
-            yield pa.RecordBatch.from_pydict({"value": value[order], **{c: batch.column(c).take(pa.array(owner[order])) for c in ("set", "size")}})
+            yield pa.RecordBatch.from_pydict({"value": value[again], **{c: batch.column(c).take(pa.array(owner[again])) for c in ("set", "size")}})
 
     return run
 
@@ -217,9 +226,9 @@ def near_duplicates(docs: DataFrame, filter_bits: int = bloom.DEFAULT_BITS) -> D
         own.filter("n_shingles > 0 and doc_id is not null").groupBy("set")
         .agg(F.min("doc_id").alias("least"), F.first("n_shingles").alias("size"), *[F.first(c).alias(c) for c in ("sketch", "signature")]), "sets")
 
-    counted = stored(sets.select("sketch").mapInArrow(_values, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).filter("n > 1"), "values")
-    repeated, common = (sc.broadcast(bloom.seen(counted.filter(F.col("n") > n).select("value"), filter_bits)) for n in (1, COMMON))
-    index = stored(sets.select("set", "size", "sketch").mapInArrow(_listed(repeated, common), "value long, set long, size long"), "index")
+    counted = sets.select("sketch").mapInArrow(_runs, "value long, n long").groupBy("value").agg(F.sum("n").alias("n")).filter("n > 1")
+    repeated = sc.broadcast(bloom.seen(counted.select("value"), filter_bits))
+    index = stored(sets.select("set", "size", "sketch").mapInArrow(_listed(repeated), "value long, set long, size long"), "index")
 
     first = index.groupBy("value").agg(F.min(F.struct("set", "size")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     firsts = stored(first.select("value", F.col("first.set").alias("first"), F.col("first.size").alias("first_size")), "firsts")
