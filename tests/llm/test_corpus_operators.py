@@ -168,6 +168,24 @@ def test_texts_are_cut_and_decoded_in_one_python_step(docs):
     assert python_steps(suffix_dedup.clean_texts(docs)) == 1
 
 
+def python_workers(df) -> int:
+    """The most Python steps that follow each other without a shuffle; each has a worker of its own."""
+    above, most = [], 0
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = re.match(r"[ :+-]*", line).end()
+        above = [(d, n) for d, n in above if d < depth]
+        node = line[depth:].split(" ")[0]
+        n = 0 if node.endswith("Exchange") else (above[-1][1] if above else 0) + (node in ("MapInArrow", "ArrowEvalPython"))
+        above.append((depth, n))
+        most = max(most, n)
+    return most
+
+
+@pytest.mark.parametrize("remove", [suffix_dedup.clean_texts, suffix_dedup.drop_repeated_strings])
+def test_a_task_that_cuts_texts_has_one_python_worker(docs, remove):
+    assert python_workers(remove(docs)) == 1
+
+
 def test_long_sets_become_candidates_only_if_they_may_be_similar():
     chance = np.random.default_rng(5)
     full = [chance.integers(0, 1 << 63, n, np.uint64) for n in (40, 500, 530, 3000, 3100, 20_000, 20_500)]
