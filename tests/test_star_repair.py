@@ -30,6 +30,14 @@ def test_repaired_star_passes_its_audits_and_stays_as_it_is(spark, data_root, sc
         assert rows(repaired[name]) == rows(spark.read.parquet(jobs.Warehouse(scratch).repaired(name)))
 
 
+def test_only_rows_whose_key_repeats_are_grouped(spark, scratch):
+    loaded = spark.createDataFrame([("a", 1, None), ("b", 1, 5), ("b", 2, 5), (None, 3, 3), (None, 3, 3)], "k string, x int, y int")
+    merged, before, keys = repair.merge_repeated(spark, loaded, "k", f"{scratch}/repeated")
+    assert (before, keys) == (5, 2)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, merged.collect())) == [("a", 1, None), ("b", None, 5)]
+
+
 @pytest.mark.parametrize("part", [1, 3, 1000])
 def test_every_product_of_a_busy_customer_counts(spark, scratch, monkeypatch, part):
     monkeypatch.setattr(related, "PART", part)

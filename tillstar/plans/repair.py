@@ -5,7 +5,7 @@ The loaded star stays as it is, for the reports that read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.integrity import add_missing_keys, add_unknown_members, orphan_cards
@@ -23,6 +23,21 @@ def _replace(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def merge_repeated(spark: SparkSession, loaded: DataFrame, key: str, path: str) -> tuple[DataFrame, int, int]:
+    """One row for each ``key``, as :func:`agreed` makes it, with the number of rows and of keys before.
+
+    Keys alone are counted first. The few that repeat are written to ``path``, and only their rows are
+    grouped; all others stay as they are.
+    """
+    seen = Observation()
+    counted = loaded.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).observe(
+        seen, F.sum("rows").alias("rows"), F.count(key).alias("keys"))
+    repeated = _replace(spark, counted.where((F.col("rows") > 1) & F.col(key).isNotNull()).select(key), path)
+    single = loaded.where(F.col(key).isNotNull()).join(repeated, key, "left_anti").select(loaded.columns)
+    merged = agreed(loaded.join(repeated, key, "left_semi"), key).select(loaded.columns)
+    return single.unionByName(merged), seen.get["rows"] or 0, seen.get["keys"] or 0
+
+
 def repair_star(spark: SparkSession, star: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
     """Write repaired copies of the six tables in ``star``; one row for each dimension with what changed.
 
@@ -42,10 +57,8 @@ def repair_star(spark: SparkSession, star: dict[str, DataFrame], warehouse: Ware
 
     changes = []
     for name, key in STAR_KEYS.items():
-        loaded = star[name]
-        merged = agreed(loaded, key).select(loaded.columns)
+        merged, before, keys = merge_repeated(spark, star[name], key, warehouse.repaired(f"repeated_{key}"))
         complete = add_unknown_members(merged, fact) if name == "dim_store_details" else add_missing_keys(merged, key, fact)
         rows = _replace(spark, complete, warehouse.repaired(name)).count()
-        before, keys = loaded.agg(F.count(F.lit(1)), F.count_distinct(key)).first()
         changes.append((name, key, before, before - keys, rows - keys, relinked if key == "card_number" else 0))
     return spark.createDataFrame(changes, REPAIR_SCHEMA)
