@@ -19,6 +19,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillstar.llm import (
     bloom, bpe, exact_dedup, language_id, line_dedup, ngram_join, packing, quality_net, quality_rules, substring_dedup, suffix_dedup,
 )
@@ -125,6 +126,21 @@ def test_repeated_strings(docs, texts):
     assert {i: (bytes(k), *n) for i, (k, *n) in got.items()} == expected
 
 
+def test_the_pipeline_removes_repeated_passages_of_fifty_words(spark):
+    chance = random.Random(3)
+
+    def prose(n: int) -> str:
+        return " ".join("".join(chance.choice("abcdefgh") for _ in range(chance.randint(2, 7))) for _ in range(n))
+
+    passage, short = prose(52), prose(30)
+    assert 200 < len(passage) < 400 and len(short) < 198
+    around = [(f"{prose(60)} {i}", f"{i} {prose(40)}") for i in range(5)]
+    inside = [passage, passage, passage, short, short]
+    docs = spark.createDataFrame([(i, f"{a}\n{p}\n{b}") for i, ((a, b), p) in enumerate(zip(around, inside))], SCHEMA)
+    expected = {i: a + b if p == passage else f"{a}\n{p}\n{b}" for i, ((a, b), p) in enumerate(zip(around, inside))}
+    assert {r.doc_id: r.text for r in corpus_pipeline.unrepeated_texts(spark, docs, "").collect()} == expected
+
+
 def _similar(a: frozenset, b: frozenset) -> bool:
     return bool(a and b) and 100 * len(a & b) >= 80 * len(a | b)
 
