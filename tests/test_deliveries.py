@@ -39,6 +39,22 @@ def test_deliveries_merge_to_the_same_fact(spark, scratch, data_root, monkeypatc
     assert _rows(deliveries.read_fact(spark, warehouse)) == expected
 
 
+def test_a_merge_shuffles_whole_lines_once_and_writes_them_compactly(spark, scratch, data_root, monkeypatch):
+    plans, dedupe = [], deliveries.one_row_for_each_line
+
+    def noted(orders):
+        lines = dedupe(orders)
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return lines
+
+    monkeypatch.setattr(deliveries, "one_row_for_each_line", noted)
+    warehouse = jobs.Warehouse(f"{scratch}/fact")
+    deliveries.merge_delivery(spark, Extracts(spark, f"{data_root}/odd").orders(), warehouse, "a")
+    assert [(p.count("Exchange "), "rangepartitioning(level_0" in p) for p in plans] == [(1, True)]
+    files = [f.name for f in Path(scratch).rglob("*.parquet") if "tables" in f.parts]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_a_merge_that_was_stopped_is_finished_by_the_next(spark, scratch, monkeypatch):
     line = {"index": 1, "date_uuid": "0" * 32, "user_uuid": "0" * 32, "card_number": "1234567890", "product_quantity": 1.0}
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.contracts import ORDER_LINES
 from tillstar.plans.changes import Change, read_if_any
 from tillstar.plans.jobs import DatasetCounts, Warehouse, process_dataset
+from tillstar.sources import sinks
 
 #: Line numbers in one slice of the fact.
 SLICE = 10_000_000
@@ -47,18 +48,21 @@ def merge_delivery(spark: SparkSession, raw: DataFrame, warehouse: Warehouse, de
     """
     fact, own = warehouse.table(TABLE), Warehouse(f"{warehouse.root}/deliveries/{delivery}")
     counts = process_dataset(spark, ORDER_LINES, raw, own, TABLE)
-    lines = one_row_for_each_line(spark.read.schema(ORDER_LINES.schema).parquet(own.table(TABLE)))
+    clean = spark.read.schema(ORDER_LINES.schema).parquet(own.table(TABLE))
+    # Dealt by ranges of line numbers, one shuffle both brings copies together and keeps each slice in few tasks.
+    lines = one_row_for_each_line(clean.repartitionByRange("level_0"))
 
     def put_in_place(staged: str) -> None:
-        changed = _sliced(spark, staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        changed = _sliced(spark, staged).write.mode("overwrite").options(**sinks.COMPACT, partitionOverwriteMode="dynamic")
         changed.partitionBy("slice").parquet(fact)
 
     def stage(staged: str) -> None:
         # At most one number for each ten million lines.
-        slices = [row[0] for row in lines.select(_slice()).distinct().collect()]
+        slices = [row[0] for row in clean.select(_slice()).distinct().collect()]
         held = _sliced(spark, fact).where(F.col("slice").isin(slices)).drop("slice")
-        merged = held.join(lines.select("level_0"), "level_0", "left_anti").unionByName(lines)
-        merged.select("*", _slice()).hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(staged)
+        unchanged = held.join(clean.select("level_0"), "level_0", "left_anti").select("*", _slice()).hint("rebalance", "slice")
+        merged = unchanged.unionByName(lines.select("*", _slice()))
+        merged.write.mode("overwrite").options(**sinks.COMPACT).partitionBy("slice").parquet(staged)
 
     Change(spark, f"{warehouse.root}/merge", put_in_place).make(stage)
     return counts

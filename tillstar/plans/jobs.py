@@ -110,6 +110,7 @@ def process_dataset(
         )
         .select(*kept, F.when(F.col(VALID), F.lit("valid")).otherwise(F.lit("rejected")).alias(SIDE))
         .write.mode("overwrite")
+        .options(**sinks.COMPACT)
         .partitionBy(SIDE)
         .parquet(staged_path)
     )
